@@ -20,10 +20,12 @@ SQL_LABEL = "SQL used:"
 _OBJECT_START = r"^[\t\n\r ]*\{"
 
 
-def parse_items(items: DataFrame) -> DataFrame:
+def parse_items(items: DataFrame, dedupe: bool = True) -> DataFrame:
     """History items once per ``(conv_id, turn)``, with the parsed item ``_v`` and ``_is_object``."""
+    if dedupe:
+        items = items.dropDuplicates(["conv_id", "turn"])
     return (
-        items.dropDuplicates(["conv_id", "turn"])
+        items
         .withColumn("_v", F.expr("try_parse_json(item)"))
         .withColumn("_is_object", F.col("_v").isNotNull() & F.col("item").rlike(_OBJECT_START))
     )
@@ -60,7 +62,7 @@ def _part_texts_joined() -> Column:
     )
 
 
-def normalize_history(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalize_history(items: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Clean history items in bulk; returns ``(normalized, quarantined)``.
 
     Rules, first match wins: tool calls and tool outputs are dropped; items that are not assistant
@@ -69,7 +71,7 @@ def normalize_history(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     newlines; anything else stays as it is. Items that are NULL or not a JSON object go to the
     quarantine with their ``conv_id`` and ``turn``.
     """
-    parsed = parse_items(items)
+    parsed = parse_items(items, dedupe)
     quarantined = parsed.filter(~F.col("_is_object")).select(
         "conv_id", "turn", "item",
         F.when(F.col("item").isNull(), F.lit("null_item")).otherwise(F.lit("not_a_json_object")).alias("reason"),
