@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lustra.functions.money import exact_mean, line_revenue, total
-from lustra.functions.text import clean_label, strip
+from lustra.functions.text import strip
 from lustra.operators.current import (
     current_lines,
     current_purchases_clean,

@@ -11,8 +11,6 @@ from lustra.functions.embedding import embed
 from lustra.functions.text import TOKEN_PATTERN, WHITE_SPACE
 from lustra.operators import documents as docs
 from lustra.operators import vectors as vx
-from lustra.operators.current import current_files
-from lustra.operators.quality import require_unique_key
 from lustra.plans.sql_parts import CUR_FILES, strip_sql
 from lustra.session import fresh_folder, shared_root
 from lustra.sources.feeds import Feeds
@@ -187,8 +185,23 @@ def _vectors(spark, folder) -> DataFrame:
 
 
 def _trained(vectors: DataFrame):
-    n = vectors.count()
-    cents = vx.train_centroids(vectors, vx.nlist_for(n))
+    """Centroids for these vectors: reused when the same vectors were trained before, else
+    trained and stored under the vectors' fingerprint in the shared folder."""
+    from lustra.plans.pipeline import centroids_array
+
+    spark = vectors.sparkSession
+    row = vectors.agg(F.count(F.lit(1)).alias("n"),
+                      F.bit_xor(F.xxhash64("vec_id", "embedding")).alias("h")).collect()[0]
+    path = f"{shared_root(spark)}/lustra/centroids/{row.n}-{(row.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    try:
+        return centroids_array(spark.read.parquet(path))
+    except AnalysisException:
+        pass
+    cents = vx.train_centroids(vectors, vx.nlist_for(row.n))
+    try:
+        vx.centroid_table(spark, cents).write.mode("errorifexists").parquet(path)
+    except AnalysisException:
+        return centroids_array(spark.read.parquet(path))
     return cents
 
 

@@ -1,6 +1,5 @@
 """Learned routing, ad-hoc metrics and the question-answering batch."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

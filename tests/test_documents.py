@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lustra.functions.embedding import embed
+from lustra.functions.money import round_half_away
 from lustra.operators import documents as docs
 from lustra.operators import vectors as vx
 from lustra.plans import documents as jobs
@@ -78,7 +79,7 @@ def test_ann_scores_are_true_and_never_self(spark, sf001):
     q = emb.select(F.col("vec_id"), F.col("embedding").alias("a"))
     m = emb.select(F.col("vec_id").alias("match_id"), F.col("embedding").alias("b"))
     checked = ann.join(q, "vec_id").join(m, "match_id").select(
-        "vec_id", "match_id", "score", vx.round_half_away(vx.dot("a", "b"), 6).alias("true"))
+        "vec_id", "match_id", "score", round_half_away(vx.dot("a", "b"), 6).alias("true"))
     rows = checked.collect()
     assert rows and all(r.score == r.true and r.vec_id != r.match_id for r in rows)
 

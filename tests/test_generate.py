@@ -1,6 +1,5 @@
 """Generators against reference SQL, partition independence and distribution shares."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
