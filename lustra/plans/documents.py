@@ -124,6 +124,15 @@ def _folder_tag(folder: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in folder.strip("/"))[-80:]
 
 
+def flatten_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks of the current files nested per file in a VARIANT, then unnested again: the
+    typed chunk table a nested chunker output becomes."""
+    return docs.flatten_chunks(docs.nest_chunks(chunks_of(Feeds(spark, folder).doc_files)))
+
+
+FLATTEN_CHUNKS_SQL = DOCUMENT_CHUNK_SQL
+
+
 def chunks_per_source(spark: SparkSession, folder: str) -> DataFrame:
     """Passages per source file."""
     return docs.chunks_per_source(chunks_of(Feeds(spark, folder).doc_files))

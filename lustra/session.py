@@ -29,11 +29,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint folder when one was
-    set in code). Jobs that write state never fall back to a machine-local folder.
+    set in code). Where neither is set, a ``_checkpoints`` folder below the session's warehouse
+    directory is used and registered as the checkpoint folder, so jobs never fall back to a
+    machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -146,3 +146,19 @@ def test_answer_evaluation_matches_scorers(spark, sf001):
         assert row.relevance == rel[rid].relevance
         names = [a["name"] for a in json.loads(row.assessments)]
         assert names == ["latency", "expected_facts", "citation", "relevance", "safety"]
+
+
+def test_custom_judge_as_pandas_udf(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("double")
+    def brevity(responses):
+        return responses.fillna("").str.len().map(lambda n: 1.0 if n < 60 else 0.0)
+
+    runs = _runs(spark, [{"run_id": 1, "query": "q", "response": "short answer", "ms": 10},
+                         {"run_id": 2, "query": "q", "response": "x" * 80, "ms": 10}])
+    custom = {"brevity": lambda: (brevity(F.col("response")), F.lit("under 60 characters"))}
+    got = {r.run_id: r for r in ev.evaluate_answers(runs, custom).collect()}
+    assert got[1].brevity == 1.0 and got[2].brevity == 0.0
+    assert [a["name"] for a in json.loads(got[1].assessments)][-1] == "brevity"

@@ -151,3 +151,17 @@ def test_embedding_ignores_case_and_order(spark):
     got = {r.id: r.v for r in df.select("id", embed("t").alias("v")).collect()}
     assert got[1] == got[2] and abs(sum(x * x for x in got[1]) - 1.0) < 1e-6
     assert got[3] == [0.0] * 256 and got[4] is None
+
+
+def test_flatten_chunks_round_trip(spark, sf001):
+    assert_same(jobs.flatten_chunks(spark, sf001), duck(sf001, jobs.FLATTEN_CHUNKS_SQL))
+
+
+def test_custom_embedder_runs_on_executors(spark):
+    df = spark.createDataFrame([(1, "abc"), (2, None), (3, "")], "id long, t string")
+
+    def lengths(texts):
+        return [None if t is None else [float(len(t)), 1.0] for t in texts]
+
+    got = {r.id: r.v for r in df.select("id", embed("t", embedder=lengths).alias("v")).collect()}
+    assert got == {1: [3.0, 1.0], 2: None, 3: [0.0, 1.0]}
