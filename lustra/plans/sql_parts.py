@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that state what the jobs return."""
+"""Shared pieces of the result SQL (DuckDB dialect) that state what the jobs return."""
 
 from lustra.functions.text import WHITE_SPACE
 

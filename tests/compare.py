@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of feeds and compare it with a Spark result."""
+"""Run result SQL in DuckDB over a folder of feeds and compare it with a Spark result."""
 
 from __future__ import annotations
 

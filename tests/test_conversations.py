@@ -1,4 +1,4 @@
-"""Conversation and evaluation jobs against reference SQL, and hand-made edge cases."""
+"""Conversation and evaluation jobs against result SQL, and hand-made edge cases."""
 
 import json
 import os
@@ -27,7 +27,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, job, sql, scale):
+def test_matches_result_sql(spark, data_dir, job, sql, scale):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), duck(folder, sql))
 

@@ -1,4 +1,4 @@
-"""Document and vector jobs against reference SQL, laws and brute-force checks."""
+"""Document and vector jobs against result SQL, laws and brute-force checks."""
 
 import os
 
@@ -28,7 +28,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, job, sql, scale):
+def test_matches_result_sql(spark, data_dir, job, sql, scale):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), duck(folder, sql))
 

@@ -1,4 +1,4 @@
-"""Generators against reference SQL, partition independence and distribution shares."""
+"""Generators against result SQL, partition independence and distribution shares."""
 
 
 import pytest
@@ -20,7 +20,7 @@ PAIRS = [
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_result_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql))
 
 

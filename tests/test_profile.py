@@ -1,4 +1,4 @@
-"""Profiles, quality checks, row counts and table helpers against reference SQL."""
+"""Profiles, quality checks, row counts and table helpers against result SQL."""
 
 import os
 
@@ -26,7 +26,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, job, sql, scale):
+def test_matches_result_sql(spark, data_dir, job, sql, scale):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), duck(folder, sql))
 

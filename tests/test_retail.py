@@ -1,4 +1,4 @@
-"""Retail jobs against their reference SQL, on the regular and on the odd (dirty) feeds."""
+"""Retail jobs against their result SQL, on the regular and on the odd (dirty) feeds."""
 
 import os
 
@@ -40,7 +40,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, job, sql, scale):
+def test_matches_result_sql(spark, data_dir, job, sql, scale):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), duck(folder, sql))
 
