@@ -51,7 +51,7 @@ def route_classifier(runs: DataFrame, model_path: str | None = None) -> tuple[Da
     train = distinct.filter(F.col("route").isNotNull() & ~F.col("holdout"))
     model = train_router(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     predicted = predict_routes(model, distinct.withColumnRenamed("route", "reviewer_route"))
     held = predicted.filter(F.col("holdout") & F.col("reviewer_route").isNotNull())
     row = held.agg(F.avg((F.col("predicted_route") == F.col("reviewer_route")).cast("double")).alias("a")).collect()[0]
