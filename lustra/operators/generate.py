@@ -337,7 +337,11 @@ def gen_inventory(stores: DataFrame, products: DataFrame, as_of: str = "2024-12-
     prods = ranked(products, "product_id", "_prank")
     n_p = prods.count()
     carried = _by_format(F.col("store_type"), {f.name: F.lit(f.carried) for f in FORMATS})
-    pairs = stores.select("store_id", "store_type", F.explode(F.sequence(F.lit(1), F.lit(max(n_p, 1)).cast("long"))).alias("_prank"))
+    # The store table is small and may sit in one partition; spread the stores over the cluster
+    # first so that every task generates the pairs of only a few stores.
+    spread = stores.select("store_id", "store_type").repartition(
+        max(1, stores.sparkSession.sparkContext.defaultParallelism), "store_id")
+    pairs = spread.select("store_id", "store_type", F.explode(F.sequence(F.lit(1), F.lit(max(n_p, 1)).cast("long"))).alias("_prank"))
     pair_key = F.concat_ws("-", F.col("store_id").cast("string"), F.col("product_id").cast("string"))
     kept = pairs.join(prods, "_prank").filter(u(seed, "carried", pair_key) < carried)
     qty = _by_format(F.col("store_type"), {f.name: uniform_int(*f.stock, u(seed, "stock", pair_key)) for f in FORMATS})
