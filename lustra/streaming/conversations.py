@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from lustra.functions.text import is_blank, strip
 from lustra.operators.conversations import NO_FINAL_ANSWER, normalize_history
 from lustra.operators.evaluate import LATENCY_LIMIT_MS
-from lustra.streaming.common import VersionedTable, feed_stream, run_available, upsert_rows
+from lustra.streaming.common import KeyedLog, VersionedTable, feed_stream, run_available
 
 
 def final_answer_stream(
     spark: SparkSession, landing: str, state: str, max_files_per_trigger: int | None = 1,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Keep every conversation's final assistant answer as history items land, in any order.
 
     Each item is normalized on its own; the state keeps, per conversation, the answer-bearing
     item with the highest turn (a maximum, so repeats and replays change nothing). Changed
-    conversations are upserted into the output table.
+    conversations are appended to the keyed output table.
     """
     items = feed_stream(spark, landing, "chat_items", max_files_per_trigger)
     normalized, _ = normalize_history(items.drop("logged_at"), dedupe=False)
@@ -28,7 +29,9 @@ def final_answer_stream(
     )
     seen = items.select("conv_id", F.lit(None).cast(candidates.schema["c"].dataType).alias("c"))
     per_conv = candidates.unionByName(seen).groupBy("conv_id").agg(F.max("c").alias("best"))
-    out = VersionedTable(spark, f"{state}/final_answers")
+    # The state store holds each conversation's answer so far; a batch emits only the changed
+    # conversations, appended as a delta in which the newest batch wins.
+    out = KeyedLog(spark, f"{state}/final_answers", key=["conv_id"], order=[], compact_every=compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -36,7 +39,7 @@ def final_answer_stream(
             F.coalesce(F.col("best.answer"), F.lit(NO_FINAL_ANSWER)).alias("answer"),
             F.col("best").isNotNull().alias("has_answer"),
         )
-        out.publish(upsert_rows(out.read(), rows, ["conv_id"]), batch_id)
+        out.append(rows, batch_id)
 
     run_available(per_conv, f"{state}/_checkpoints/final_answers", merge, output_mode="update")
     return out.read()

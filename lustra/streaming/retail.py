@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lustra.functions.money import line_revenue
 from lustra.functions.text import clean_label
 from lustra.operators.current import current_purchases, latest
-from lustra.streaming.common import VersionedTable, feed_stream, merge_latest, run_available
+from lustra.streaming.common import KeyedLog, VersionedTable, feed_stream, run_available
 
 # A re-delivered line is an exact copy, with the same load time, and the feed lands in load
 # order; deduplicating on (order_item_id, loaded_at) under this watermark keeps the dedup
@@ -88,20 +88,21 @@ PURCHASE_COLUMNS = ["order_id", "customer_id", "channel", "store_id", "order_dat
 
 def purchase_upsert_stream(
     spark: SparkSession, landing: str, state: str, max_files_per_trigger: int | None = 1,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Apply the order-header feed as upserts to a table keyed by ``order_id``.
 
-    Each micro-batch is reduced to its newest row per order and merged so that a version older
-    than the stored one never replaces it; merging is idempotent, so a replayed batch after a
-    restart changes nothing.
+    Each micro-batch is reduced to its newest row per order and appended as a delta of the keyed
+    table; the table's view keeps the row with the latest ``loaded_at`` per order, so a version
+    older than the stored one never replaces it, and a replayed batch after a restart changes
+    nothing.
     """
     stream = feed_stream(spark, landing, "purchases", max_files_per_trigger)
-    out = VersionedTable(spark, f"{state}/orders")
+    out = KeyedLog(spark, f"{state}/orders", key=["order_id"], order=["loaded_at"], compact_every=compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         newest = latest(batch, ["order_id"], "loaded_at").withColumn("channel", clean_label("channel"))
-        merged = merge_latest(out.read(), newest.select(*PURCHASE_COLUMNS), ["order_id"], "loaded_at")
-        out.publish(merged, batch_id)
+        out.append(newest.select(*PURCHASE_COLUMNS), batch_id)
 
     run_available(stream, f"{state}/_checkpoints/orders", merge, output_mode="append")
     return out.read()

@@ -30,12 +30,15 @@ def test_upsert_keeps_newest_version_and_replay_is_idempotent(spark, tmp_path):
         [row(1, "online", T0 + dt.timedelta(days=2), 12.0), row(1, "online", T0 + dt.timedelta(days=2), 12.0)],
         [row(1, "online", T0 + dt.timedelta(days=1), 11.0)],
     ])
-    state = str(tmp_path / "state")
-    out = {r.order_id: r for r in retail_streams.purchase_upsert_stream(spark, landing, state).collect()}
-    assert out[1].total_amount == 12.0 and out[1].channel == "online" and out[2].channel == "in-store"
-    table = common.VersionedTable(spark, f"{state}/orders")
-    again = common.merge_latest(table.read(), table.read(), ["order_id"], "loaded_at")
-    assert sorted(again.collect()) == sorted(table.read().collect())
+    for every in (8, 1):
+        state = str(tmp_path / f"state{every}")
+        final = retail_streams.purchase_upsert_stream(spark, landing, state, compact_every=every)
+        out = {r.order_id: r for r in final.collect()}
+        assert out[1].total_amount == 12.0 and out[1].channel == "online" and out[2].channel == "in-store"
+        table = common.KeyedLog(spark, f"{state}/orders", key=["order_id"], order=["loaded_at"], compact_every=every)
+        before = sorted(table.read().collect())
+        table.append(spark.createDataFrame([row(1, "online", T0, 10.0)], SCHEMAS["purchases"]), 1)
+        assert sorted(table.read().collect()) == before
 
 
 def test_late_lines_are_counted_not_added(spark, tmp_path):
