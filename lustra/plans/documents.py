@@ -16,6 +16,9 @@ from lustra.session import fresh_folder, shared_root
 from lustra.sources.feeds import Feeds
 
 SNAPSHOT_CUTOFF = "2024-10-01 00:00:00"
+# Version of the stored centroid and index layout; stored artifacts of another version are
+# never reused.
+FORMAT = "f1"
 SEARCH_K = 3
 NO_MATCH = "No matching passages."
 
@@ -201,7 +204,7 @@ def _trained(vectors: DataFrame):
     spark = vectors.sparkSession
     row = vectors.agg(F.count(F.lit(1)).alias("n"),
                       F.bit_xor(F.xxhash64("vec_id", "embedding")).alias("h")).collect()[0]
-    path = f"{shared_root(spark)}/lustra/centroids/{row.n}-{(row.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    path = f"{shared_root(spark)}/lustra/centroids/{FORMAT}-{row.n}-{(row.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
     try:
         return centroids_array(spark.read.parquet(path))
     except AnalysisException:
