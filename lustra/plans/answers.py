@@ -11,6 +11,7 @@ from lustra.operators import retail as ops
 from lustra.operators.conversations import route_column
 from lustra.plans.documents import chunks_of
 from lustra.plans.pipeline import search_questions
+from lustra.session import materialize
 from lustra.sources.feeds import Feeds
 
 
@@ -79,7 +80,7 @@ def question_answering_batch(spark: SparkSession, folder: str) -> DataFrame:
     routed = questions.select("query", route_column("query").alias("route"), _intent("query").alias("intent"))
     facts = _facts(f)
     needs_docs = routed.filter(F.col("route").isin("documents", "both")).select("query")
-    hits = search_questions(spark, needs_docs, chunks_of(f.doc_files), k=1).filter(F.col("rank") == 1).select(
+    hits = search_questions(spark, needs_docs, materialize(chunks_of(f.doc_files), "chunks"), k=1).filter(F.col("rank") == 1).select(
         "query", "source_file", F.col("context").alias("passage"))
     joined = routed.join(facts, "intent", "left").join(hits, "query", "left")
     passage_text = F.regexp_replace(F.regexp_extract("passage", r"\n([\s\S]*)$", 1), r"\.\.\.$", "")

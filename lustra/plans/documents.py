@@ -12,7 +12,7 @@ from lustra.functions.text import TOKEN_PATTERN, WHITE_SPACE
 from lustra.operators import documents as docs
 from lustra.operators import vectors as vx
 from lustra.plans.sql_parts import CUR_FILES, strip_sql
-from lustra.session import fresh_folder, shared_root
+from lustra.session import fresh_folder, materialize, shared_root
 from lustra.sources.feeds import Feeds
 
 SNAPSHOT_CUTOFF = "2024-10-01 00:00:00"
@@ -274,7 +274,7 @@ def vector_index_build(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed vector index of the current chunks, with a coarse cell per vector."""
     from lustra.plans.pipeline import build_index
 
-    chunks = chunks_of(Feeds(spark, folder).doc_files)
+    chunks = materialize(chunks_of(Feeds(spark, folder).doc_files), "chunks")
     index, _ = build_index(spark, chunks, shared_root(spark) + "/lustra/index")
     return index
 
@@ -300,7 +300,7 @@ def document_search_batch(spark: SparkSession, folder: str) -> DataFrame:
 
     f = Feeds(spark, folder)
     questions = f.answer_runs.filter(F.col("query").isNotNull()).select("query").distinct()
-    return search_questions(spark, questions, chunks_of(f.doc_files))
+    return search_questions(spark, questions, materialize(chunks_of(f.doc_files), "chunks"))
 
 
 DOCUMENT_SEARCH_BATCH_SQL = f"""

@@ -45,3 +45,12 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared root, one per run of a job."""
     return f"{shared_root(spark)}/lustra/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a new folder below the shared root and read it back: later steps
+    reuse the rows instead of recomputing them, and the lineage is cut at a durable table."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
