@@ -394,3 +394,22 @@ def revenue_reconciliation(lines, purchases, products) -> DataFrame:
         .unionByName(view("by_channel", by_channel))
         .unionByName(totals)
     )
+
+
+def stock_value_by_store(stock, stores, products) -> DataFrame:
+    """On-hand stock valued at list price per store and category (exact decimal sums), with the
+    number of rows whose recorded quantity is negative, which reduce the value as booked."""
+    valued = (
+        current_stock(stock)
+        .join(stores.select("store_id", "store_name"), "store_id")
+        .join(products.select("product_id", "category", "unit_price"), "product_id")
+    )
+    return (
+        valued.groupBy("store_id", "store_name", "category")
+        .agg(
+            F.sum("quantity_on_hand").cast("bigint").alias("units_on_hand"),
+            total(F.col("unit_price").cast("decimal(18,2)") * F.col("quantity_on_hand")).alias("stock_value"),
+            F.count_if(F.col("quantity_on_hand") < 0).alias("negative_rows"),
+        )
+        .orderBy("store_id", "category")
+    )

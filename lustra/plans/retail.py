@@ -385,3 +385,19 @@ def inventory_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The wide stock view."""
     f = Feeds(spark, folder)
     return ops.inventory_enriched(f.stock_levels, f.stores, f.products)
+
+
+STOCK_VALUE_BY_STORE_SQL = f"""
+WITH {CUR_STOCK}
+SELECT s.store_id, s.store_name, p.category, CAST(SUM(i.quantity_on_hand) AS BIGINT) AS units_on_hand,
+       CAST(SUM(CAST(p.unit_price AS DECIMAL(18,2)) * i.quantity_on_hand) AS DOUBLE) AS stock_value,
+       COUNT(*) FILTER (WHERE i.quantity_on_hand < 0) AS negative_rows
+FROM cur_stock i JOIN stores s USING (store_id) JOIN products p USING (product_id)
+GROUP BY 1, 2, 3
+"""
+
+
+def stock_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock on hand valued at list price per store and category."""
+    f = Feeds(spark, folder)
+    return ops.stock_value_by_store(f.stock_levels, f.stores, f.products)

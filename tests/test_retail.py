@@ -35,6 +35,7 @@ PAIRS = [
     (jobs.in_store_orders, jobs.IN_STORE_ORDERS_SQL),
     (jobs.sales_enriched, jobs.SALES_ENRICHED_SQL),
     (jobs.inventory_enriched, jobs.INVENTORY_ENRICHED_SQL),
+    (jobs.stock_value_by_store, jobs.STOCK_VALUE_BY_STORE_SQL),
 ]
 
 
