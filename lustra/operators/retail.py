@@ -413,3 +413,25 @@ def stock_value_by_store(stock, stores, products) -> DataFrame:
         )
         .orderBy("store_id", "category")
     )
+
+
+LATE_AFTER_DAYS = 4
+
+
+def late_lines_by_store(lines, purchases, stores, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per selling store: current in-store lines, how many landed at or after the start of
+    ``order_date + late_after_days``, and that share; finds stores whose feeds lag."""
+    orders = current_purchases_clean(purchases).filter(F.col("channel") == IN_STORE).select("order_id", "store_id", "order_date")
+    cutoff = F.date_add("order_date", late_after_days).cast("timestamp_ntz")
+    per_store = (
+        current_lines(lines).select("order_id", "loaded_at")
+        .join(orders, "order_id")
+        .groupBy("store_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("loaded_at") >= cutoff).alias("late_lines"))
+    )
+    return (
+        per_store.join(stores.select("store_id", "store_name"), "store_id")
+        .select("store_id", "store_name", "lines", "late_lines",
+                (F.col("late_lines").cast("double") / F.col("lines").cast("double")).alias("late_share"))
+        .orderBy(F.desc("late_share"), "store_id")
+    )

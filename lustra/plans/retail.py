@@ -401,3 +401,20 @@ def stock_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stock on hand valued at list price per store and category."""
     f = Feeds(spark, folder)
     return ops.stock_value_by_store(f.stock_levels, f.stores, f.products)
+
+
+LATE_LINES_BY_STORE_SQL = f"""
+WITH {SALES}
+SELECT s.store_id, s.store_name, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE l.loaded_at >= CAST(p.order_date + 4 AS TIMESTAMP)) AS late_lines,
+       CAST(COUNT(*) FILTER (WHERE l.loaded_at >= CAST(p.order_date + 4 AS TIMESTAMP)) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS late_share
+FROM rev_lines l JOIN cur_purchases p USING (order_id) JOIN stores s ON p.store_id = s.store_id
+WHERE p.channel = 'in-store'
+GROUP BY 1, 2
+"""
+
+
+def late_lines_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, the share of in-store lines that landed after the daily cut-off."""
+    f = Feeds(spark, folder)
+    return ops.late_lines_by_store(f.purchase_lines, f.purchases, f.stores)

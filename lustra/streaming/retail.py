@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lustra.functions.money import line_revenue
 from lustra.functions.text import clean_label
 from lustra.operators.current import current_purchases, latest
+from lustra.operators.retail import LATE_AFTER_DAYS
 from lustra.streaming.common import KeyedLog, VersionedTable, feed_stream, run_available
 
 # A re-delivered line is an exact copy, with the same load time, and the feed lands in load
 # order; deduplicating on (order_item_id, loaded_at) under this watermark keeps the dedup
 # state bounded while still counting every line once.
 REDELIVERY_WINDOW = "1 day"
-LATE_AFTER_DAYS = 4
 
 
 def _unique_lines(lines: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ PAIRS = [
     (jobs.sales_enriched, jobs.SALES_ENRICHED_SQL),
     (jobs.inventory_enriched, jobs.INVENTORY_ENRICHED_SQL),
     (jobs.stock_value_by_store, jobs.STOCK_VALUE_BY_STORE_SQL),
+    (jobs.late_lines_by_store, jobs.LATE_LINES_BY_STORE_SQL),
 ]
 
 
