@@ -51,3 +51,23 @@ def test_inventory_with_stock_basis_never_flags(spark):
     inv = gen.gen_inventory(stores, products, reorder_basis="stock")
     assert inv.filter("needs_reorder").count() == 0
     assert inv.select("store_id", "product_id").distinct().count() == inv.count()
+
+
+def test_retail_build_laws(spark, sf001, tmp_path):
+    from lustra.sources.feeds import Feeds
+
+    f = Feeds(spark, sf001)
+    counts = {r.table_name: r.row_count for r in jobs.build_retail_data(
+        spark, f.shoppers.select("customer_id"), f.products.select("product_id"), f.stores.select("store_id"),
+        f.purchases.select("order_id"), namespace="lustra_build_test", root=str(tmp_path)).collect()}
+    t = {n: spark.table(f"lustra_build_test.{n}") for n in counts}
+    assert abs(counts["order_items"] / (3.5 * counts["orders"]) - 1) < 0.02
+    shares = {fm.name: fm.carried for fm in gen.FORMATS}
+    expected = sum(shares[r.store_type] for r in t["stores"].collect()) * counts["products"]
+    assert abs(counts["inventory"] / expected - 1) < 0.03
+    assert t["orders"].join(t["customers"], "customer_id", "left_anti").count() == 0
+    assert t["orders"].filter("store_id IS NOT NULL").join(t["stores"], "store_id", "left_anti").count() == 0
+    assert t["order_items"].join(t["orders"], "order_id", "left_anti").count() == 0
+    assert t["order_items"].join(t["products"], "product_id", "left_anti").count() == 0
+    assert t["inventory"].join(t["stores"], "store_id", "left_anti").count() == 0
+    assert (t["orders"].filter("channel = 'online'").filter("store_id IS NOT NULL").count() == 0)
