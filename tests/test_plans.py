@@ -44,3 +44,22 @@ def test_year_filter_reaches_the_scan(spark, sf001):
 def test_current_rows_limit_before_the_shuffle(spark, sf001):
     plan = plan_of(retail.top_customers(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+NO_PAIRS = [
+    retail.sales_enriched, retail.revenue_reconciliation, profile.profile_totals, profile.feed_quality_report,
+]
+
+
+@pytest.mark.parametrize("job", NO_PAIRS, ids=[j.__name__ for j in NO_PAIRS])
+def test_no_cartesian_products(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_vector_search_is_an_equi_join_on_cells(spark, sf001):
+    from lustra.plans import documents
+
+    plan = plan_of(documents.vector_ann(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "FlatMapCoGroupsInPandas" in plan
