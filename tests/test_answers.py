@@ -44,3 +44,16 @@ def test_question_answering_batch_answers_every_question(spark, sf001):
     assert len(rows) == questions == len({r.query for r in rows})
     assert all(r.answer for r in rows)
     assert all(r.source_file for r in rows if r.route in ("documents", "both"))
+
+
+def test_metric_query_over_the_stock_view(spark, sf001):
+    f = Feeds(spark, sf001)
+    view = ops.inventory_enriched(f.stock_levels, f.stores, f.products)
+    req = metrics.MetricRequest(measures=["reorders", "stock level"], by=["store_type"], view="stock")
+    got = {r.store_type: (r.reorder_count, r.stock) for r in metrics.metric_query(view, req).collect()}
+    want = {r.store_type: (r.n, r.s) for r in view.groupBy("store_type").agg(
+        F.count_if(F.coalesce(F.col("needs_reorder"), F.lit(False))).alias("n"),
+        F.sum("quantity_on_hand").alias("s")).collect()}
+    assert got == want
+    top = metrics.metric_query(view, metrics.MetricRequest(measures=["skus"], by=["store_id"], top=3, view="stock"))
+    assert top.count() == 3
