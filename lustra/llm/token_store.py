@@ -40,6 +40,8 @@ DICTIONARY_BYTES = 64 << 10
 #: The dictionary is trained on about this many documents, chosen by a hash of their id, and on no
 #: more than so many ids of each.
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 2000, 4096
+#: Words given to the tokenizer at once; it keeps much more than their ids meanwhile.
+TOGETHER = 4096
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[ord("a"): ord("z") + 1] = True
 _MARK = np.zeros(256, dtype=bool)
@@ -68,10 +70,14 @@ class WordTokenizer:
     def _encode_units(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = offsets.tolist()
         raw = data.tobytes()
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [raw[a:b].decode() for a, b in zip(at, at[1:])], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
+        flat, lengths = [np.empty(0, np.int32)], []
+        for i in range(0, len(at) - 1, TOGETHER):
+            part = at[i: i + TOGETHER + 1]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                [raw[a:b].decode() for a, b in zip(part, part[1:])], add_special_tokens=False)]
+            lengths += map(len, found)
+            flat.append(np.fromiter((k for ids in found for k in ids), np.int32))
+        return np.concatenate(flat), np.array(lengths, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a column of texts, one after the other, and the number of ids of each."""

@@ -14,7 +14,7 @@ import numpy as np
 from lustra.llm.words import SPACE, ragged, span_hashes
 
 #: Units a worker remembers before it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 600_000
 _WIDE_LEADS = np.zeros(256, dtype=bool)
 _WIDE_LEADS[[0xE1, 0xE2, 0xE3]] = True
 
@@ -67,7 +67,7 @@ class Places:
         if 2 * self.count > len(self.keys):
             full = np.flatnonzero(self.keys)
             hashes, places = np.concatenate([self.keys[full], hashes]), np.concatenate([self.places[full], places])
-            size = 1 << (4 * self.count).bit_length()
+            size = 1 << (2 * self.count).bit_length()
             self.keys, self.places = np.zeros(size, np.uint64), np.zeros(size, np.int32)
         mask = np.uint64(len(self.keys) - 1)
         slot = hashes & mask
