@@ -167,10 +167,10 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     rows = keyed.select(F.array("source").alias("sources"), F.col(key).alias("key"), "text")
     sized = materialize(rows.mapInArrow(_count_words, frames.with_fields(rows, ["sources", "key"], "size long")), "sizes")
     # Repeated rows share a key, so their copies are spread evenly over them.
-    taken = choose(sized, seed).groupBy("key").agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0")
-    each = F.ceil(F.col("_copies") / F.col("_rows")).cast("int")
-    joined = keyed.join(taken.withColumnRenamed("key", key), key)
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), each))).select(*docs.columns)
+    times = frames.unused(docs, "_times")
+    taken = choose(sized, seed).groupBy(F.col("key").alias(key)).agg(F.ceil(F.sum("copies") / F.count("*")).cast("int").alias(times))
+    joined = keyed.join(taken.where(F.col(times) > 0), key)
+    return joined.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,11 +166,11 @@ def passage_removal(docs: DataFrame) -> DataFrame:
 
 def without_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with recurring passages cut from ``text``; texts without any stay as they are."""
-    key = frames.unused(docs, "_doc")
+    key, kept = frames.unused(docs, "_doc"), frames.unused(docs, "_kept_text")
     _, cut = _recurring(docs)
     keyed = docs.withColumn(key, F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    joined = keyed.join(cut.select(F.col("doc").alias(key), F.col("kept_text").alias(f"{key}_text")), key, "left")
-    return joined.withColumn("text", F.coalesce(f"{key}_text", "text")).select(*docs.columns)
+    joined = keyed.join(cut.select(F.col("doc").alias(key), F.col("kept_text").alias(kept)), key, "left")
+    return joined.withColumn("text", F.coalesce(kept, "text")).select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

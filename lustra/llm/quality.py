@@ -158,7 +158,7 @@ def line_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def _without_lines(batches):
     for batch in batches:
         names = batch.schema.names
-        removed, text_at = batch.column(names.index("_removed")), names.index("text")
+        removed, text_at = batch.column(len(names) - 1), names.index("text")
         texts = batch.column(text_at).to_pylist()
         for i in np.flatnonzero(removed.is_valid().to_numpy(zero_copy_only=False)):
             gone = set(removed[int(i)].as_py())
@@ -181,11 +181,12 @@ def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     ``n_chars``, where there is such a column, is set anew for shortened texts.
     """
     key = frames.unused(docs, "_row_key")
+    gone = frames.unused(docs, "_removed_lines")
     keyed = docs.withColumn(key, frames.row_key(docs, ["doc_id", "source", "text"]))
-    rows = keyed.select(F.col(key).alias("key"), F.col("source").alias("host"), "text")
+    rows = keyed.select(F.col(key).alias("key"), F.col("source").alias("host"), F.col("text").cast("string").alias("text"))
     verdicts = _judged(_described(rows), limits).where("kept").select(
-        F.col("key").alias(key), F.col("removed_lines").alias("_removed")).dropDuplicates([key])
-    kept = keyed.join(verdicts, key).select(*docs.columns, "_removed")
+        F.col("key").alias(key), F.col("removed_lines").alias(gone)).dropDuplicates([key])
+    kept = keyed.join(verdicts, key).select(*docs.columns, gone)
     out = kept.mapInArrow(_without_lines, docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
