@@ -45,46 +45,43 @@ SIGNUP_FIRST, SIGNUP_LAST = dt.date(2019, 1, 1), dt.date(2024, 12, 31)
 BRANDS = ["Aurelle", "Bloomwell", "Cedar & Sage", "Dewlight", "Evera", "Fernhaven", "Glowrise", "Halcyon",
           "Iris Lane", "Juniper Ray", "Kindred", "Lumis"]
 TAXONOMY = [
-    ("Skincare", "Cleansers", "Gentle Foam Cleanser", 8.99, 24.0),
-    ("Skincare", "Cleansers", "Micellar Water", 7.99, 18.0),
-    ("Skincare", "Moisturizers", "Daily Hydrating Cream", 14.0, 48.0),
-    ("Skincare", "Moisturizers", "Night Repair Balm", 18.0, 62.0),
-    ("Skincare", "Serums", "Vitamin C Serum", 16.0, 68.0),
-    ("Skincare", "Serums", "Hyaluronic Serum", 14.0, 55.0),
-    ("Skincare", "Sun Care", "Mineral Sunscreen SPF 30", 11.0, 32.0),
-    ("Skincare", "Masks", "Clay Detox Mask", 9.99, 29.0),
-    ("Haircare", "Shampoo", "Volumizing Shampoo", 7.99, 26.0),
-    ("Haircare", "Shampoo", "Sulfate-Free Shampoo", 9.99, 30.0),
-    ("Haircare", "Conditioner", "Repair Conditioner", 7.99, 28.0),
-    ("Haircare", "Treatments", "Bond Repair Mask", 14.0, 44.0),
-    ("Haircare", "Styling", "Texture Spray", 9.99, 27.0),
-    ("Haircare", "Styling", "Heat Protectant", 8.99, 25.0),
-    ("Makeup", "Face", "Liquid Foundation", 12.0, 48.0),
-    ("Makeup", "Face", "Concealer", 8.99, 32.0),
-    ("Makeup", "Eyes", "Volume Mascara", 7.99, 29.0),
-    ("Makeup", "Eyes", "Eyeshadow Palette", 14.0, 55.0),
-    ("Makeup", "Lips", "Matte Lipstick", 6.99, 32.0),
-    ("Makeup", "Lips", "Lip Gloss", 5.99, 24.0),
-    ("Makeup", "Cheeks", "Cream Blush", 9.99, 34.0),
-    ("Nail Care", "Polish", "Gel Nail Polish", 4.99, 18.0),
-    ("Nail Care", "Polish", "Quick-Dry Top Coat", 3.99, 14.0),
-    ("Nail Care", "Treatments", "Cuticle Oil", 4.99, 16.0),
-    ("Nail Care", "Tools", "Glass Nail File", 3.99, 12.0),
-    ("Fragrance", "Eau de Parfum", "Floral Eau de Parfum", 29.0, 95.0),
-    ("Fragrance", "Eau de Parfum", "Woody Eau de Parfum", 32.0, 95.0),
-    ("Fragrance", "Body Mist", "Citrus Body Mist", 12.99, 34.0),
-    ("Fragrance", "Rollerball", "Travel Rollerball", 14.0, 38.0),
-    ("Bath & Body", "Body Wash", "Shower Gel", 5.99, 18.0),
-    ("Bath & Body", "Body Lotion", "Shea Body Lotion", 7.99, 26.0),
-    ("Bath & Body", "Scrubs", "Sugar Body Scrub", 9.99, 28.0),
-    ("Bath & Body", "Bath", "Bath Soak Salts", 8.99, 24.0),
-    ("Bath & Body", "Hand Care", "Hand Cream", 4.99, 19.0),
-    ("Tools", "Brushes", "Foundation Brush", 6.99, 34.0),
-    ("Tools", "Brushes", "Brush Set", 19.0, 75.0),
-    ("Tools", "Applicators", "Makeup Sponge", 4.99, 18.0),
-    ("Tools", "Devices", "Facial Cleansing Brush", 24.0, 75.0),
-    ("Tools", "Accessories", "Silk Hair Scrunchies", 5.99, 20.0),
-    ("Tools", "Accessories", "Jade Face Roller", 12.0, 39.0),
+    ("Skincare", "Face Wash", "Oat Milk Morning Wash", 6.5, 17.5),
+    ("Skincare", "Face Wash", "Charcoal Evening Bar", 5.0, 13.0),
+    ("Skincare", "Toners", "Birch Water Toner", 9.5, 21.0),
+    ("Skincare", "Creams", "Barley Day Cream", 17.5, 41.0),
+    ("Skincare", "Creams", "Plum Seed Overnight Cream", 22.5, 57.5),
+    ("Skincare", "Eye Care", "Cornflower Eye Gel", 13.5, 36.0),
+    ("Skincare", "Lip Care", "Beeswax Winter Stick", 2.5, 7.5),
+    ("Haircare", "Wash", "Nettle Scalp Wash", 6.0, 19.5),
+    ("Haircare", "Wash", "Solid Travel Hair Soap", 7.0, 15.5),
+    ("Haircare", "Rinse", "Apple Vinegar Rinse", 8.5, 18.0),
+    ("Haircare", "Oils", "Argan Tip Drops", 11.5, 33.5),
+    ("Haircare", "Shaping", "Salt Water Wave Mist", 9.0, 22.5),
+    ("Haircare", "Shaping", "Flax Curl Jelly", 10.5, 23.5),
+    ("Makeup", "Base", "Sheer Tint Drops", 15.5, 37.0),
+    ("Makeup", "Base", "Rice Setting Dust", 12.5, 27.5),
+    ("Makeup", "Eye Colour", "Graphite Eye Crayon", 5.5, 14.5),
+    ("Makeup", "Eye Colour", "Single Shimmer Pot", 6.5, 16.5),
+    ("Makeup", "Lip Colour", "Berry Stain Marker", 8.0, 19.0),
+    ("Makeup", "Brows", "Clear Brow Wax", 7.5, 20.5),
+    ("Nail Care", "Colour", "Seven-Free Lacquer", 6.0, 12.5),
+    ("Nail Care", "Colour", "Chalk Finish Lacquer", 6.5, 13.5),
+    ("Nail Care", "Care", "Almond Nail Butter", 5.5, 11.0),
+    ("Nail Care", "Removal", "Soy Lacquer Remover", 4.5, 9.5),
+    ("Fragrance", "Sprays", "Rain on Slate", 36.0, 88.0),
+    ("Fragrance", "Sprays", "Orchard at Dusk", 34.0, 82.0),
+    ("Fragrance", "Solids", "Fig Leaf Scent Tin", 15.0, 29.0),
+    ("Fragrance", "Home", "Linen Cupboard Sachet", 6.0, 14.0),
+    ("Bath & Body", "Soap", "Goat Milk Hand Soap", 3.5, 9.0),
+    ("Bath & Body", "Soap", "Pine Tar Block", 4.0, 10.5),
+    ("Bath & Body", "Soaking", "Lavender Fizz Tablet", 2.5, 6.5),
+    ("Bath & Body", "Body Oils", "Sunflower Dry Oil", 12.0, 26.5),
+    ("Bath & Body", "Foot Care", "Peppermint Foot Paste", 6.5, 15.0),
+    ("Tools", "Hair Tools", "Boar Bristle Paddle", 14.5, 46.0),
+    ("Tools", "Hair Tools", "Wide Wooden Comb", 5.5, 13.5),
+    ("Tools", "Face Tools", "Muslin Cloth Trio", 7.0, 12.0),
+    ("Tools", "Face Tools", "Folding Pocket Mirror", 6.0, 21.5),
+    ("Tools", "Storage", "Roll-Up Wash Bag", 16.0, 43.0),
 ]
 
 # Store locations (store name, city, state, zip code) and formats (share, floor area range,
