@@ -1,7 +1,7 @@
 """Money arithmetic that gives the same figure under any partitioning.
 
-Prices are kept to the cent and line discounts to the hundredth, so a line's revenue is an exact
-decimal with four places. Sums are taken in decimal, which makes totals independent of the order
+Prices are kept to four decimal places and line discounts to six, so a line's revenue is an exact
+decimal with ten places. Sums are taken in decimal, which makes totals independent of the order
 in which partial sums are combined, and turned into DOUBLE only at the end.
 """
 
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(18,2)"
-RATE_TYPE = "decimal(5,2)"
-EXACT_TYPE = "decimal(18,4)"
+PRICE_TYPE = "decimal(14,4)"
+RATE_TYPE = "decimal(7,6)"
+EXACT_TYPE = "decimal(28,10)"
 
 
 def _col(c) -> Column:
@@ -23,7 +23,7 @@ def line_revenue(price="unit_price", quantity="quantity", discount="discount_pct
     """Exact revenue of an order line: price x quantity x (1 - discount); NULL if a factor is NULL."""
     return (
         _col(price).cast(PRICE_TYPE)
-        * _col(quantity)
+        * _col(quantity).cast("decimal(10,0)")
         * (F.lit(1).cast("decimal(1,0)") - _col(discount).cast(RATE_TYPE))
     )
 

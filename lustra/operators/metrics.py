@@ -10,16 +10,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lustra.functions.money import total
+from lustra.functions.money import EXACT_TYPE, total
 
 # Measures of the sales view; each is an aggregate over sales_enriched rows.
 SALES_MEASURES = {
-    "revenue": lambda: total(F.col("revenue").cast("decimal(18,4)")),
+    "revenue": lambda: total(F.col("revenue").cast(EXACT_TYPE)),
     "units": lambda: F.sum("quantity").cast("bigint"),
     "orders": lambda: F.count_distinct("order_id"),
     "lines": lambda: F.count(F.lit(1)),
     "customers": lambda: F.count_distinct("customer_id"),
-    "avg_order_value": lambda: F.try_divide(total(F.col("revenue").cast("decimal(18,4)")),
+    "avg_order_value": lambda: F.try_divide(total(F.col("revenue").cast(EXACT_TYPE)),
                                             F.count_distinct("order_id").cast("double")),
     "discount_rate": lambda: F.avg("discount_pct"),
 }
@@ -40,9 +40,19 @@ SYNONYMS = {
     "skus": "sku_count", "reorders": "reorder_count",
 }
 
+# Words people use for columns to group or filter by.
+COLUMN_SYNONYMS = {
+    "order total": "total_amount", "store size": "square_footage", "stock": "quantity_on_hand",
+    "stock level": "quantity_on_hand", "inventory level": "quantity_on_hand",
+    "discount rate": "discount_pct", "discount percentage": "discount_pct",
+}
+
 
 @dataclass
 class MetricRequest:
+    """``filters`` maps a column to a value, a list of values, or a range ``(low, high)`` that
+    includes ``low`` and not ``high``."""
+
     measures: list[str]
     by: list[str] = field(default_factory=list)
     filters: dict[str, object] = field(default_factory=dict)
@@ -55,12 +65,17 @@ def resolve(name: str) -> str:
     return SYNONYMS.get(key, key).replace(" ", "_")
 
 
+def column(name: str) -> str:
+    """The column that ``name``, or a synonym of it, stands for."""
+    return COLUMN_SYNONYMS.get(name.strip().lower(), name)
+
+
 def _filter(col: str, value) -> Column:
-    if isinstance(value, (list, tuple, set)):
+    if isinstance(value, tuple):
+        low, high = value
+        return (F.col(col) >= low) & (F.col(col) < high)
+    if isinstance(value, (list, set)):
         return F.col(col).isin(*value)
-    if isinstance(value, tuple) and len(value) == 2:
-        lo, hi = value
-        return (F.col(col) >= lo) & (F.col(col) < hi)
     return F.col(col) == F.lit(value)
 
 
@@ -73,8 +88,9 @@ def metric_query(view: DataFrame, request: MetricRequest) -> DataFrame:
         raise ValueError(f"unknown measures {unknown}; known: {sorted(catalog)} and {sorted(SYNONYMS)}")
     df = view
     for col, value in request.filters.items():
-        df = df.filter(_filter(col, value))
+        df = df.filter(_filter(column(col), value))
     aggs = [catalog[n]().alias(n) for n in names]
-    out = df.groupBy(*request.by).agg(*aggs) if request.by else df.agg(*aggs)
-    out = out.orderBy(F.desc_nulls_last(names[0]), *request.by)
+    by = [column(c) for c in request.by]
+    out = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    out = out.orderBy(F.desc_nulls_last(names[0]), *by)
     return out.limit(request.top) if request.top else out

@@ -57,3 +57,14 @@ def test_metric_query_over_the_stock_view(spark, sf001):
     assert got == want
     top = metrics.metric_query(view, metrics.MetricRequest(measures=["skus"], by=["store_id"], top=3, view="stock"))
     assert top.count() == 3
+
+
+def test_range_filters_include_the_low_end_only(spark):
+    view = spark.createDataFrame([(i, 1.0) for i in range(1, 6)], "quantity long, revenue double")
+    request = metrics.MetricRequest(["lines"], filters={"quantity": (1, 4)})
+    assert metrics.metric_query(view, request).first().lines == 3
+    assert metrics.metric_query(view, metrics.MetricRequest(["lines"], filters={"quantity": [1, 4]})).first().lines == 2
+
+
+def test_column_synonyms():
+    assert [metrics.column(c) for c in ("Order total", "store size", "category")] == ["total_amount", "square_footage", "category"]
