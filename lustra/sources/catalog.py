@@ -48,7 +48,7 @@ def publish_table(
     """Write ``df`` as table ``name`` (``namespace.table``), replacing any earlier version.
 
     The namespace is created if absent. The rows go to a fresh version folder; the catalog entry
-    is created or switched to it afterwards, with the table comment and one comment per column.
+    is replaced afterwards, with the table comment and one comment per column.
     Returns the table as read back from the catalog.
     """
     if "." not in name:
@@ -61,18 +61,15 @@ def publish_table(
     df.write.mode("errorifexists").parquet(version)
 
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_ident(namespace)}")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_ident(name)} SET LOCATION {_quote(version)}")
-        spark.sql(f"REFRESH TABLE {_ident(name)}")
-    else:
-        cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}"
-            + (f" COMMENT {_quote(column_comments[f.name])}" if f.name in column_comments else "")
-            for f in df.schema.fields
-        )
-        spark.sql(f"CREATE TABLE {_ident(name)} ({cols}) USING parquet LOCATION {_quote(version)}")
-    for col, text in column_comments.items():
-        spark.sql(f"ALTER TABLE {_ident(name)} ALTER COLUMN `{col}` COMMENT {_quote(text)}")
+    # The catalog entry is made anew, so columns and comments of an earlier version do not stay;
+    # the rows of that version are external to the catalog and remain where they are.
+    cols = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}"
+        + (f" COMMENT {_quote(column_comments[f.name])}" if f.name in column_comments else "")
+        for f in df.schema.fields
+    )
+    spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
+    spark.sql(f"CREATE TABLE {_ident(name)} ({cols}) USING parquet LOCATION {_quote(version)}")
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {_ident(name)} IS {_quote(comment)}")
     return spark.table(name)

@@ -6,6 +6,7 @@ import pytest
 
 from lustra.plans import publish
 from lustra.sources import files
+from lustra.sources.catalog import publish_table, table_comments
 from tests.compare import assert_same, duck
 
 
@@ -25,6 +26,14 @@ def test_clean_tables_have_unique_keys(spark, sf001):
     assert reasons <= {"bad_channel", "unknown_order", "unknown_product", "negative_stock", "unknown_store"}
 
 
+def test_publishing_again_replaces_columns_and_comments(spark):
+    name = "lustra_test.replaced"
+    publish_table(spark, spark.createDataFrame([(1,)], "id long"), name, "first", {"id": "a number"})
+    found = publish_table(spark, spark.createDataFrame([(2, "x")], "k long, name string"), name, "second")
+    assert found.columns == ["k", "name"] and [tuple(r) for r in found.collect()] == [(2, "x")]
+    assert table_comments(spark, name) == ("second", {})
+
+
 def test_file_sources_keep_empty_files_and_bytes(spark, tmp_path):
     root = tmp_path / "docs"
     (root / "a" / "b").mkdir(parents=True)
