@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lustra.functions.text import is_blank, strip
 from lustra.operators.conversations import NO_FINAL_ANSWER, normalize_history
 from lustra.operators.evaluate import LATENCY_LIMIT_MS
-from lustra.streaming.common import KeyedLog, VersionedTable, feed_stream, run_available
+from lustra.streaming.common import BATCH_FILES, KeyedLog, VersionedTable, feed_stream, run_available
 
 
 def final_answer_stream(
-    spark: SparkSession, landing: str, state: str, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, landing: str, state: str, max_files_per_trigger: int | None = BATCH_FILES,
     compact_every: int = 8,
 ) -> DataFrame:
     """Keep every conversation's final assistant answer as history items land, in any order.
@@ -47,7 +47,7 @@ def final_answer_stream(
 
 def latency_pass_rate_daily(
     spark: SparkSession, landing: str, state: str, limit_ms: int = LATENCY_LIMIT_MS,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = BATCH_FILES,
 ) -> DataFrame:
     """Daily share of answers within the latency limit, each run counted once."""
     runs = feed_stream(spark, landing, "answer_runs", max_files_per_trigger).dropDuplicates(["run_id"])

@@ -9,26 +9,17 @@ from lustra.functions.money import line_revenue
 from lustra.functions.text import clean_label
 from lustra.operators.current import current_purchases, latest
 from lustra.operators.retail import LATE_AFTER_DAYS
-from lustra.streaming.common import KeyedLog, VersionedTable, feed_stream, run_available
-
-# A re-delivered line is an exact copy, with the same load time, and the feed lands in load
-# order; deduplicating on (order_item_id, loaded_at) under this watermark keeps the dedup
-# state bounded while still counting every line once.
-REDELIVERY_WINDOW = "1 day"
+from lustra.streaming.common import BATCH_FILES, KeyedLog, VersionedTable, feed_stream, run_available
 
 
 def _unique_lines(lines: DataFrame) -> DataFrame:
-    # Watermarks need a TIMESTAMP column; the feed's load time is TIMESTAMP_NTZ.
-    timed = lines.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-    return (
-        timed.withWatermark("_event_time", REDELIVERY_WINDOW)
-        .dropDuplicates(["order_item_id", "_event_time"])
-        .drop("_event_time")
-    )
+    """Each order line once, however late it or a copy of it lands. The ids seen so far are kept in
+    the state store, on disk and spread over the shuffle partitions."""
+    return lines.dropDuplicates(["order_item_id"])
 
 
 def category_revenue_stream(
-    spark: SparkSession, landing: str, products: DataFrame, state: str, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, landing: str, products: DataFrame, state: str, max_files_per_trigger: int | None = BATCH_FILES,
 ) -> DataFrame:
     """Keep revenue per category current as order lines land, each line counted once.
 
@@ -52,7 +43,7 @@ def category_revenue_stream(
 
 
 def daily_revenue_late_cutoff(
-    spark: SparkSession, landing: str, purchases: DataFrame, state: str, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, landing: str, purchases: DataFrame, state: str, max_files_per_trigger: int | None = BATCH_FILES,
 ) -> DataFrame:
     """Daily line revenue by order date; a line counts only if it landed before the start of
     ``order_date + 4 days``, and later lines are counted as late instead of added.
@@ -87,7 +78,7 @@ PURCHASE_COLUMNS = ["order_id", "customer_id", "channel", "store_id", "order_dat
 
 
 def purchase_upsert_stream(
-    spark: SparkSession, landing: str, state: str, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, landing: str, state: str, max_files_per_trigger: int | None = BATCH_FILES,
     compact_every: int = 8,
 ) -> DataFrame:
     """Apply the order-header feed as upserts to a table keyed by ``order_id``.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lustra.sources.feeds import SCHEMAS
 from lustra.streaming import common
 from lustra.streaming import conversations as conv_streams
+from lustra.streaming import documents as doc_streams
 from lustra.streaming import retail as retail_streams
 
 T0 = dt.datetime(2024, 5, 1, 8, 0, 0)
@@ -58,6 +59,41 @@ def test_late_lines_are_counted_not_added(spark, tmp_path):
     assert [(r.order_date, r.revenue, r.counted_lines, r.late_lines) for r in got] == [(dt.date(2024, 5, 1), 40.0, 2, 1)]
 
 
+def test_lines_that_land_days_behind_the_stream_still_count(spark, tmp_path):
+    day = dt.timedelta(days=1)
+    purchases = spark.createDataFrame(
+        [(1, 7, "online", None, dt.date(2024, 5, 1), "Cash", 1.0, 0.0, T0)], SCHEMAS["purchases"])
+    products = spark.createDataFrame([(5, "b", "n", "Skincare", "s", 1.0, True, 4.0)], SCHEMAS["products"])
+
+    def line(item, ts, discount=0.0):
+        return (item, 1, 5, 1, 10.0, discount, ts)
+
+    landing, state = str(tmp_path / "lines"), str(tmp_path / "s")
+    files = [[line(11, T0 + 9 * day)], [line(12, T0 + 9 * day)], [line(13, T0 + 8 * day)], [line(14, T0 + 4 * day)]]
+    _land(spark, landing, "purchase_lines", files)
+    for more, revenue, lines in (([], 40.0, 4), ([line(11, T0 + 9 * day), line(15, T0, 0.125)], 48.75, 5)):
+        if more:
+            _land(spark, landing, "purchase_lines", [more])
+        total = retail_streams.category_revenue_stream(spark, landing, products, state, max_files_per_trigger=1)
+        assert [(r.category, r.total_revenue) for r in total.collect()] == [("Skincare", revenue)]
+        daily = retail_streams.daily_revenue_late_cutoff(spark, landing, purchases, state, max_files_per_trigger=1).collect()
+        assert [r.counted_lines + r.late_lines for r in daily] == [lines]
+
+
+def test_index_sync_accepts_batches_without_chunks(spark, tmp_path):
+    landing, state = str(tmp_path / "files"), str(tmp_path / "s")
+
+    def sync(*rows):
+        _land(spark, landing, "doc_files", [list(rows)])
+        return sorted({r.source_file for r in doc_streams.vector_index_sync(spark, landing, state).collect()})
+
+    day = dt.timedelta(days=1)
+    assert sync(("/a.pdf", T0, b"%PDF-1.4 no text", False)) == []
+    assert sync(("/b.txt", T0, b"Returns are accepted within thirty days.", False)) == ["/b.txt"]
+    assert sync(("/c.pdf", T0, b"%PDF-1.4 no text", False)) == ["/b.txt"]
+    assert sync(("/b.txt", T0 + day, None, True)) == []
+
+
 def test_final_answer_stream_takes_highest_turn_in_any_arrival_order(spark, tmp_path):
     # Chat items below are made up for the test.
 
