@@ -127,7 +127,8 @@ def _recurring(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = materialize(text.mapInArrow(_find_anchors, frames.with_fields(text, ["doc_id", "doc"], fields)), "anchors")
 
     runs = found.select("doc", F.explode(F.arrays_zip("anchor", "stretch", "start", "n")).alias("r")).select("doc", "r.*")
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    # Written first, so that the join below shuffles both sides and can split a frequent anchor.
+    repeated = materialize(runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "repeated-anchors")
     runs = materialize(runs.join(repeated, "anchor"), "recurring-anchors")
     stretches = runs.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("doc", "start", "n")).alias("home"))
     whole = runs.join(stretches.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi").select(
