@@ -2,15 +2,19 @@
 
 A window is 35 consecutive words of one document. Every word that lies in a window which occurs
 anywhere else is removed. Comparing all windows would shuffle one row per word, so recurring
-passages are narrowed down in three steps, each exact:
+passages are first confirmed and then looked for, each step exact:
 
 1. Each window is named by its anchor, the 12-word phrase inside it with the smallest hash. Equal
    windows have equal anchors, and neighbouring windows mostly share one, which leaves about one
    row for ten words. Anchors that occur once are settled: their windows are unique.
 2. The stretch of words behind an anchor's windows is compared as a whole. In copied passages
-   nearly all stretches recur whole, and so do their windows.
-3. Only around anchors with differing stretches, at the edges of passages and at edits, are
-   single windows counted.
+   nearly all stretches recur whole, and so do their windows: these are the confirmed passages.
+3. Documents with confirmed passages are dealt into small shards. An Aho-Corasick automaton of a
+   shard's passages, over words instead of characters, reads the shard's texts and finds every
+   occurrence. A shard learns only passages that its own documents hold, so automata and the work
+   to run them grow in proportion to the corpus, and a frequent passage is spread over all shards.
+4. Around anchors with differing stretches, at the edges of passages and at edits, single windows
+   are counted.
 
 Counts are sums that tasks make before the shuffle, so a passage in a third of all documents does
 not gather in one task.
@@ -20,17 +24,21 @@ from __future__ import annotations
 
 import hashlib
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.llm import frames
-from lustra.llm.words import Words, blocks, gram_starts, grams, mix, ragged, signed
+from lustra.llm.words import Words, blocks, buffers, gram_starts, grams, mix, ragged, signed
 from lustra.session import materialize
 
 WINDOW = 35
 ANCHOR = 12
+#: Words of the corpus for each shard; a longer document makes its shard longer.
+SHARD_WORDS = 100_000
 
 
 def _least_of(values: np.ndarray, n: int) -> np.ndarray:
@@ -94,28 +102,52 @@ def _window_digests(batches):
                 names=["window", "doc", "start", "weight"])
 
 
-def _remove(batches):
-    """Delete the words covered by the recurring windows of each text."""
-    for batch in batches:
-        for part, words in blocks(batch):
-            spans = part.column(part.schema.get_field_index("spans"))
-            edges = spans.offsets.to_numpy()
-            flat = spans.flatten()
-            start, n = (flat.field(k).to_numpy(zero_copy_only=False) for k in range(2))
-            removed, digests, texts = [], [], []
-            for i, count in enumerate(words.counts.tolist()):
-                change = np.zeros(count + 1, np.int64)
-                own = slice(edges[i] - edges[0], edges[i + 1] - edges[0])
-                np.add.at(change, start[own], 1)
-                np.add.at(change, start[own] + n[own] + WINDOW - 1, -1)
-                keep = np.cumsum(change[:count]) == 0
-                removed.append(count - int(keep.sum()))
-                text = b" ".join(w for w, k in zip(_words_of(words, i), keep) if k)
-                digests.append(hashlib.sha256(text).digest())
-                texts.append(text.decode())
-            yield pa.RecordBatch.from_arrays(
-                [part.column(part.schema.get_field_index("doc")), pa.array(removed, pa.int64()), pa.array(digests, pa.binary()), pa.array(texts, pa.string())],
-                names=["doc", "n_removed", "kept_digest", "kept_text"])
+def _automaton(ids: np.ndarray, first: np.ndarray, length: np.ndarray) -> ahocorasick.Automaton:
+    """Recognises the passages ``ids[first: first + length]``."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+    for a, n in zip(first.tolist(), length.tolist()):
+        automaton.add_word(tuple(ids[a: a + n].tolist()))
+    automaton.make_automaton()
+    return automaton
+
+
+def _cut(texts: pa.Table, windows: pa.Table) -> pa.Table:
+    """Delete from a shard's texts all occurrences of its passages, and the recurring windows.
+    Texts that keep all their words are left out."""
+    words = Words(*buffers(texts["text"]))
+    doc = texts["doc"].to_numpy()
+    change = np.zeros(len(words) + 1, np.int64)
+
+    passages = texts["passages"].combine_chunks()
+    flat = passages.flatten()
+    if len(flat):
+        owner = np.repeat(np.arange(len(doc)), pc.fill_null(pc.list_value_length(passages), 0).to_numpy(zero_copy_only=False))
+        start, n = (flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(2))
+        ids = np.unique(words.hashes(), return_inverse=True)[1]
+        automaton = _automaton(ids, words.first[owner] + start, n + WINDOW - 1)
+        for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+            hits = np.array(list(automaton.iter(tuple(ids[a:b].tolist()))), np.int64).reshape(-1, 2)
+            np.add.at(change, a + hits[:, 0] + 1 - hits[:, 1], 1)
+            np.add.at(change, a + hits[:, 0] + 1, -1)
+
+    if len(windows):
+        order = np.argsort(doc)
+        text = order[np.searchsorted(doc, windows["doc"].to_numpy(), sorter=order)]
+        at = words.first[text] + windows["start"].to_numpy()
+        np.add.at(change, at, 1)
+        np.add.at(change, at + WINDOW, -1)
+
+    keep = np.cumsum(change[:-1]) == 0
+    left = np.diff(np.concatenate([[0], np.cumsum(keep)])[words.first])
+    changed = np.flatnonzero(left < words.counts)
+    digests, kept = [], []
+    for i in changed.tolist():
+        own = keep[words.first[i]: words.first[i + 1]].tolist()
+        text = b" ".join(w for w, k in zip(_words_of(words, i), own) if k)
+        digests.append(hashlib.sha256(text).digest())
+        kept.append(text.decode())
+    return pa.table([pa.array(doc[changed]), pa.array((words.counts - left)[changed].astype(np.int64)), pa.array(digests, pa.binary()), pa.array(kept, pa.string())],
+                    names=["doc", "n_removed", "kept_digest", "kept_text"])
 
 
 def _recurring(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,32 +157,34 @@ def _recurring(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = text.withColumn("doc", F.xxhash64("doc_id", "text"))
     fields = "n_words long, digest binary, start array<int>, n array<int>, anchor array<long>, stretch array<long>"
     found = materialize(text.mapInArrow(_find_anchors, frames.with_fields(text, ["doc_id", "doc"], fields)), "anchors")
+    shards = 1 + (found.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS
+    shard = F.pmod("doc", F.lit(shards))
 
     runs = found.select("doc", F.explode(F.arrays_zip("anchor", "stretch", "start", "n")).alias("r")).select("doc", "r.*")
     # Written first, so that the join below shuffles both sides and can split a frequent anchor.
     repeated = materialize(runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "repeated-anchors")
     runs = materialize(runs.join(repeated, "anchor"), "recurring-anchors")
     stretches = runs.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("doc", "start", "n")).alias("home"))
-    whole = runs.join(stretches.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi").select(
-        "doc", F.struct("start", "n").alias("span"))
+    whole = runs.join(stretches.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
+    learnt = whole.groupBy(shard.alias("shard"), "anchor", "stretch").agg(F.min(F.struct("doc", "start", "n")).alias("at"))
+    holders = whole.select("doc", F.lit(None).cast("struct<start:int,n:int>").alias("passage")).distinct()
+    passages = learnt.select("at.doc", F.struct("at.start", "at.n").alias("passage")).unionByName(holders).groupBy("doc").agg(
+        F.collect_list("passage").alias("passages"))
+
     mixed = stretches.where("times = 1").select("anchor").distinct()
     homes = stretches.join(mixed, "anchor", "left_semi").select(
         "home.doc", F.struct("home.start", "home.n", F.least("times", F.lit(2)).cast("int").alias("weight")).alias("run"))
-
-    spans = whole.groupBy("doc").agg(F.collect_set("span").alias("whole"))
     opened = homes.groupBy("doc").agg(F.collect_list("run").alias("open"))
-    touched = spans.join(opened, "doc", "full_outer")
-    touched = materialize(text.select("doc", "text").join(touched, "doc"), "touched-texts")
+    touched = text.select("doc", "text").join(passages.join(opened, "doc", "full_outer"), "doc").dropDuplicates(["doc"])
+    touched = materialize(touched, "touched-texts")
     windows = touched.where("open is not null").select("doc", "text", "open").mapInArrow(
         _window_digests, "window long, doc long, start int, weight int")
     again = windows.groupBy("window").agg(F.sum("weight").alias("times")).where("times > 1").select("window")
-    single = windows.where("weight = 1").join(again, "window", "left_semi").groupBy("doc").agg(
-        F.collect_set(F.struct("start", F.lit(1).alias("n"))).alias("single"))
-    none = F.array().cast("array<struct<start:int,n:int>>")
-    marked = touched.drop("open").join(single, "doc", "left").select(
-        "doc", "text", F.concat(F.coalesce("whole", none), F.coalesce("single", none)).alias("spans")).where(F.size("spans") > 0)
-    cut = marked.mapInArrow(_remove, "doc long, n_removed long, kept_digest binary, kept_text string")
-    return found.select("doc_id", "doc", "n_words", "digest"), cut.dropDuplicates(["doc"])
+    single = materialize(windows.where("weight = 1").join(again, "window", "left_semi").select("doc", "start"), "recurring-windows")
+
+    cut = touched.drop("open").groupBy(shard).cogroup(single.groupBy(shard)).applyInArrow(
+        _cut, "doc long, n_removed long, kept_digest binary, kept_text string")
+    return found.select("doc_id", "doc", "n_words", "digest"), cut
 
 
 def passage_removal(docs: DataFrame) -> DataFrame:
