@@ -372,27 +372,46 @@ def order_count(purchases: DataFrame) -> DataFrame:
 def revenue_reconciliation(lines, purchases, products) -> DataFrame:
     """Line revenue over every line and through the category, month and channel views,
     against the order-level totals that are not revenue."""
-    cur = with_revenue(current_lines(lines), "rev").select("order_item_id", "order_id", "product_id", "rev")
-    known_product = cur.join(products.select("product_id"), "product_id", "left_semi")
     orders = current_purchases_clean(purchases)
-    with_order = cur.join(orders.select("order_id", "order_date", "channel"), "order_id")
-    by_month = with_order.filter(F.col("order_date").isNotNull())
-    by_channel = with_order.filter(F.col("channel").isNotNull())
-
-    def view(name, df):
-        return df.agg(total("rev").alias("revenue"), F.count(F.lit(1)).alias("line_count")).select(
-            F.lit(name).alias("view"), "revenue", "line_count"
-        )
-
+    marked = (
+        with_revenue(current_lines(lines), "rev").select("order_id", "product_id", "rev")
+        .join(products.select("product_id").distinct().withColumn("_known", F.lit(True)), "product_id", "left")
+        .join(orders.select("order_id", "order_date", "channel"), "order_id", "left")
+    )
+    # Every view is a condition on the same joined lines, so they are read and joined once.
+    views = {
+        "all_lines": F.lit(True), "by_category": F.col("_known"),
+        "by_month": F.col("order_date").isNotNull(), "by_channel": F.col("channel").isNotNull(),
+    }
+    sums = marked.agg(*[
+        F.struct(F.lit(name).alias("view"), total(F.when(cond, F.col("rev"))).alias("revenue"), F.count_if(cond).alias("line_count")).alias(name)
+        for name, cond in views.items()
+    ])
     totals = orders.agg(total(F.col("total_amount").cast("decimal(18,2)")).alias("revenue")).select(
         F.lit("order_totals").alias("view"), "revenue", F.lit(None).cast("bigint").alias("line_count")
     )
-    return (
-        view("all_lines", cur)
-        .unionByName(view("by_category", known_product))
-        .unionByName(view("by_month", by_month))
-        .unionByName(view("by_channel", by_channel))
-        .unionByName(totals)
+    return sums.select(F.inline(F.array(*views))).unionByName(totals)
+
+
+def stock_cover(stock, purchases, lines, first_day: str, last_day: str) -> DataFrame:
+    """Days that each store's stock of a product lasts at its in-store sales rate between two days.
+
+    One row per current stock row; ``days_of_cover`` is NULL where nothing was sold, and negative
+    stock covers no day.
+    """
+    days = F.datediff(F.lit(last_day).cast("date"), F.lit(first_day).cast("date")) + 1
+    orders = current_purchases_clean(purchases).filter(
+        (F.col("channel") == "in-store") & F.col("order_date").cast("date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    ).select("order_id", "store_id")
+    sold = (
+        current_lines(lines).select("order_id", "product_id", "quantity").join(orders, "order_id")
+        .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units_sold"))
+    )
+    shelf = current_stock(stock).select("store_id", "product_id", "quantity_on_hand")
+    units = F.coalesce("units_sold", F.lit(0)).cast("bigint")
+    return shelf.join(sold, ["store_id", "product_id"], "left").select(
+        "store_id", "product_id", "quantity_on_hand", units.alias("units_sold"),
+        F.when(units != 0, days * F.greatest("quantity_on_hand", F.lit(0)) / units).cast("double").alias("days_of_cover"),
     )
 
 

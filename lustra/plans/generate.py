@@ -233,12 +233,30 @@ def gen_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DESCRIPTIONS = {
-    "customers": ("Synthetic loyalty members", {"customer_id": "Key", "loyalty_tier": "Bronze, Silver, Gold or Platinum"}),
-    "products": ("Synthetic catalog cycling the beauty taxonomy", {"product_id": "Key", "unit_price": "List price in dollars"}),
-    "stores": ("Synthetic stores", {"store_id": "Key", "store_type": "Flagship, Standard or Express"}),
-    "orders": ("Synthetic order headers; totals are not revenue", {"order_id": "Key", "store_id": "NULL for online orders"}),
-    "order_items": ("Synthetic order lines; revenue is price x quantity x (1 - discount)", {"order_item_id": "order_id x 10 + line"}),
-    "inventory": ("Synthetic stock per store and product", {"needs_reorder": "quantity_on_hand <= reorder_point"}),
+    "customers": ("Synthetic loyalty members", {
+        "customer_id": "Key", "first_name": "Given name", "last_name": "Family name", "email": "Made-up address, one per member",
+        "loyalty_tier": "Bronze, Silver, Gold or Platinum", "preferred_channel": "Where the member says they like to shop",
+        "skin_type": "Skin type the member gave", "city": "Home city", "state": "Home state, two letters",
+        "signup_date": "Day the member joined"}),
+    "products": ("Synthetic catalog cycling the beauty taxonomy", {
+        "product_id": "Key", "brand": "Brand on the label", "product_name": "Product kind", "category": "Department",
+        "subcategory": "Shelf within the category", "unit_price": "List price in dollars", "is_organic": "Sold as organic",
+        "rating": "Mean customer rating, 2.5 to 5"}),
+    "stores": ("Synthetic stores", {
+        "store_id": "Key", "store_name": "Name on the door", "city": "City", "state": "State, two letters", "zip_code": "Postal code",
+        "square_footage": "Floor area in square feet", "store_type": "Flagship, Standard or Express",
+        "opening_date": "First day of trading", "manager_name": "Who runs the store"}),
+    "orders": ("Synthetic order headers; totals are not revenue", {
+        "order_id": "Key", "customer_id": "Member who ordered", "store_id": "Selling store; NULL for online orders",
+        "order_date": "Day of the order", "channel": "online or in-store", "payment_method": "How it was paid",
+        "total_amount": "Order total in dollars before the order discount", "discount_amount": "Order discount in dollars"}),
+    "order_items": ("Synthetic order lines; revenue is price x quantity x (1 - discount)", {
+        "order_item_id": "order_id x 10 + line", "order_id": "Order of the line", "product_id": "Product sold",
+        "quantity": "Units sold", "unit_price": "Price of one unit in dollars", "discount_pct": "Discount as a fraction, 0 to 1"}),
+    "inventory": ("Synthetic stock per store and product", {
+        "store_id": "Store; key with product_id", "product_id": "Product; key with store_id", "quantity_on_hand": "Units on the shelf",
+        "reorder_point": "Units at which to order more", "last_restocked_date": "Day of the last delivery",
+        "needs_reorder": "quantity_on_hand <= reorder_point"}),
 }
 
 
@@ -257,12 +275,16 @@ def build_retail_data(spark: SparkSession, customer_ids, product_ids, store_ids,
     products = put("products", gen.gen_products(product_ids))
     stores = put("stores", gen.gen_stores(store_ids))
     orders = put("orders", gen.gen_orders(order_ids, customers.select("customer_id"), stores.select("store_id")))
-    put("order_items", gen.gen_order_items(orders.select("order_id"), products.select("product_id", "unit_price")))
-    put("inventory", gen.gen_inventory(stores.select("store_id", "store_type"), products.select("product_id"), as_of=as_of))
+    items = put("order_items", gen.gen_order_items(orders.select("order_id"), products.select("product_id", "unit_price")))
+    stock = put("inventory", gen.gen_inventory(stores.select("store_id", "store_type"), products.select("product_id"), as_of=as_of))
+    undated = F.lit(None).cast("timestamp_ntz")  # generated rows have one version each
     profiles = {
-        "profile_customers": prof.profile_customers(customers.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))),
+        "profile_customers": prof.profile_customers(customers.withColumn("updated_at", undated)),
         "profile_products": prof.profile_products(products),
         "profile_stores": prof.profile_stores(stores),
+        "profile_orders": prof.profile_orders(orders.withColumn("loaded_at", undated)),
+        "profile_order_items": prof.profile_order_items(items, products),
+        "profile_inventory": prof.profile_inventory(stock.withColumn("counted_at", undated), stores),
     }
     for name, df in profiles.items():
         publish_table(spark, df, f"{namespace}.{name}", f"Distribution profile: {name}", root=root)

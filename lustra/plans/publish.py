@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lustra.functions.text import clean_label, strip
 from lustra.operators.current import current_lines, current_purchases, current_shoppers, current_stock
+from lustra.operators.quality import require_unique_key
 from lustra.plans.sql_parts import label_sql
 from lustra.sources.catalog import publish_table
 from lustra.sources.feeds import RETAIL_FEEDS, Feeds
@@ -83,9 +84,23 @@ def clean_feeds(f: Feeds) -> tuple[dict[str, DataFrame], DataFrame]:
     return published, quarantined
 
 
+def check_keys(f: Feeds) -> None:
+    """Raise ``KeyCheckFailed`` unless the clean tables will have unique keys without NULLs.
+
+    Versioned feeds are reduced to one row per key, so only their NULL keys can break this; the
+    catalog and the stores are published as they come and are checked for repeats too.
+    """
+    require_unique_key(f.products, "products", "product_id")
+    require_unique_key(f.stores, "stores", "store_id")
+    for table, key in [("shoppers", "customer_id"), ("purchases", "order_id"), ("purchase_lines", "order_item_id"),
+                       ("stock_levels", "store_id"), ("stock_levels", "product_id")]:
+        require_unique_key(f.read(table).select(key).filter(F.col(key).isNull()), table, key)
+
+
 def publish_clean_feeds(spark: SparkSession, folder: str, namespace: str = "lustra_clean") -> DataFrame:
     """Publish the six clean tables and the quarantine; one row of counts per raw table."""
     f = Feeds(spark, folder)
+    check_keys(f)
     published, quarantined = clean_feeds(f)
     counts_pub = {}
     for name, df in published.items():

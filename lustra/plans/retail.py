@@ -418,3 +418,25 @@ def late_lines_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per store, the share of in-store lines that landed after the daily cut-off."""
     f = Feeds(spark, folder)
     return ops.late_lines_by_store(f.purchase_lines, f.purchases, f.stores)
+
+
+#: The days whose sales give the current rate: the last 90 of the feeds.
+RATE_DAYS = ("2024-10-03", "2024-12-31")
+
+STOCK_COVER_SQL = f"""
+WITH {CUR_STOCK}, {CUR_PURCHASES}, {CUR_LINES},
+sold AS (
+  SELECT p.store_id, l.product_id, SUM(l.quantity) AS units
+  FROM cur_lines l JOIN cur_purchases p USING (order_id)
+  WHERE p.channel = 'in-store' AND CAST(p.order_date AS DATE) BETWEEN DATE '{RATE_DAYS[0]}' AND DATE '{RATE_DAYS[1]}'
+  GROUP BY 1, 2)
+SELECT k.store_id, k.product_id, k.quantity_on_hand, CAST(coalesce(s.units, 0) AS BIGINT) AS units_sold,
+       CASE WHEN coalesce(s.units, 0) <> 0 THEN CAST(90 * greatest(k.quantity_on_hand, 0) AS DOUBLE) / CAST(s.units AS DOUBLE) END AS days_of_cover
+FROM cur_stock k LEFT JOIN sold s ON k.store_id = s.store_id AND k.product_id = s.product_id
+"""
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each store's stock of a product lasts at its recent in-store sales rate."""
+    f = Feeds(spark, folder)
+    return ops.stock_cover(f.stock_levels, f.purchases, f.purchase_lines, *RATE_DAYS)

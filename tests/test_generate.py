@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lustra.operators import generate as gen
 from lustra.plans import generate as jobs
+from lustra.sources.catalog import table_comments
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -71,3 +72,7 @@ def test_retail_build_laws(spark, sf001, tmp_path):
     assert t["order_items"].join(t["products"], "product_id", "left_anti").count() == 0
     assert t["inventory"].join(t["stores"], "store_id", "left_anti").count() == 0
     assert (t["orders"].filter("channel = 'online'").filter("store_id IS NOT NULL").count() == 0)
+    for name, df in t.items():
+        comment, columns = table_comments(spark, f"lustra_build_test.{name}")
+        assert comment and set(columns) == set(df.columns), name
+        assert spark.table(f"lustra_build_test.profile_{name}").count() > 0

@@ -3,10 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from lustra.operators.quality import KeyCheckFailed
 from lustra.plans import publish
 from lustra.sources import files
 from lustra.sources.catalog import publish_table, table_comments
+from lustra.sources.feeds import Feeds
 from tests.compare import assert_same, duck
 
 
@@ -26,6 +29,26 @@ def test_clean_tables_have_unique_keys(spark, sf001):
     assert reasons <= {"bad_channel", "unknown_order", "unknown_product", "negative_stock", "unknown_store"}
 
 
+@pytest.mark.parametrize("table,row", [("products", "repeated"), ("purchases", "null")])
+def test_bad_keys_stop_publishing(spark, sf001, table, row):
+    feeds = Feeds(spark, sf001)
+    good = feeds.read(table)
+    bad = good.limit(1) if row == "repeated" else good.limit(1).withColumn("order_id", F.lit(None).cast("long"))
+
+    class Tampered:
+        products, stores = feeds.products, feeds.stores
+
+        def read(self, name):
+            return good.unionByName(bad) if name == table else feeds.read(name)
+
+    tampered = Tampered()
+    if table == "products":
+        tampered.products = tampered.read("products")
+    publish.check_keys(feeds)
+    with pytest.raises(KeyCheckFailed):
+        publish.check_keys(tampered)
+
+
 def test_publishing_again_replaces_columns_and_comments(spark):
     name = "lustra_test.replaced"
     publish_table(spark, spark.createDataFrame([(1,)], "id long"), name, "first", {"id": "a number"})

@@ -30,6 +30,7 @@ PAIRS = [
     (jobs.revenue_by_store_state, jobs.REVENUE_BY_STORE_STATE_SQL),
     (jobs.order_count, jobs.ORDER_COUNT_SQL),
     (jobs.revenue_reconciliation, jobs.REVENUE_RECONCILIATION_SQL),
+    (jobs.stock_cover, jobs.STOCK_COVER_SQL),
     (jobs.line_revenue, jobs.LINE_REVENUE_SQL),
     (jobs.online_orders, jobs.ONLINE_ORDERS_SQL),
     (jobs.in_store_orders, jobs.IN_STORE_ORDERS_SQL),
