@@ -43,10 +43,6 @@ def _content_string() -> Column:
     return F.when(_content_kind() == "STRING", F.expr("try_variant_get(_v, '$.content', 'string')"))
 
 
-def _parts() -> Column:
-    return F.expr("try_variant_get(_v, '$.content', 'array<variant>')")
-
-
 def _output_text_joined() -> Column:
     return F.expr(
         "array_join(transform(filter(try_variant_get(_v, '$.content', 'array<variant>'), "

@@ -20,7 +20,6 @@ SNAPSHOT_CUTOFF = "2024-10-01 00:00:00"
 # never reused.
 FORMAT = "f1"
 SEARCH_K = 3
-NO_MATCH = "No matching passages."
 
 
 def _html_sql(expr: str) -> str:

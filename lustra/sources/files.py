@@ -28,10 +28,6 @@ def _hadoop_listing(spark: SparkSession, root: str) -> tuple[str, list[tuple[str
     return base, found
 
 
-def _glob_regex(pattern: str) -> str:
-    return fnmatch.translate(pattern)
-
-
 def file_manifest(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """One row per file below ``root`` whose name matches ``pattern``: ``path`` (below root),
     ``size_bytes`` and ``file_count``; the contents are never opened."""
