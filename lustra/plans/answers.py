@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lustra.functions.text import tokens
 from lustra.operators import metrics
+from lustra.operators import questions as qs
 from lustra.operators import retail as ops
-from lustra.operators.conversations import route_column
+from lustra.operators.conversations import DOCUMENT_WORDS, route_column
 from lustra.plans.documents import chunks_of
-from lustra.plans.pipeline import search_questions
+from lustra.plans.pipeline import NO_MATCH, search_questions
 from lustra.session import materialize
 from lustra.sources.feeds import Feeds
 
@@ -23,75 +23,38 @@ def metric_query(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.metric_query(view, request)
 
 
-# Data intents: (intent, words that signal it). The first intent whose words meet the
-# question's words answers it; questions with none get the revenue total.
-INTENTS = [
-    ("reorders", ["reorder", "reorders", "restock", "stock", "inventory"]),
-    ("store_aov", ["store", "stores"]),
-    ("top_customer", ["customer", "customers", "spend", "spending"]),
-    ("order_count", ["orders", "order"]),
-    ("top_category", ["category", "categories"]),
-    ("top_product", ["product", "products", "brand", "brands"]),
-]
-
-
-def _facts(f: Feeds) -> DataFrame:
-    """One short answer per data intent, each from a whole-table job."""
-    lines, purchases = f.purchase_lines, f.purchases
-    by_cat = ops.revenue_by_category(lines, f.products).limit(1).select(
-        F.lit("top_category").alias("intent"),
-        F.format_string("the top category is %s with %.2f in line revenue", "category", "total_revenue").alias("fact"))
-    top_prod = ops.top_products(lines, f.products, n=1).select(
-        F.lit("top_product").alias("intent"),
-        F.format_string("the best-selling product is %s by %s with %.2f", "product_name", "brand", "total_revenue").alias("fact"))
-    top_cust = ops.top_customers(lines, purchases, f.shoppers, n=1).select(
-        F.lit("top_customer").alias("intent"),
-        F.format_string("the top customer is %s %s with %.2f lifetime spend", "first_name", "last_name", "lifetime_spend").alias("fact"))
-    orders = ops.order_count(purchases).select(
-        F.lit("order_count").alias("intent"), F.format_string("there are %d orders", "order_count").alias("fact"))
-    store = ops.top_store_by_aov(lines, purchases, f.stores, n=1).select(
-        F.lit("store_aov").alias("intent"),
-        F.format_string("%s has the highest average order value at %.2f", "store_name", "avg_order_value").alias("fact"))
-    reorders = ops.stores_by_reorders(f.stock_levels, f.stores, n=1).select(
-        F.lit("reorders").alias("intent"),
-        F.format_string("%s has the most products to reorder (%d)", "store_name", "reorder_count").alias("fact"))
-    total_rev = ops.revenue_reconciliation(lines, purchases, f.products).filter(F.col("view") == "all_lines").select(
-        F.lit("revenue").alias("intent"), F.format_string("total line revenue is %.2f", "revenue").alias("fact"))
-    out = by_cat
-    for df in (top_prod, top_cust, orders, store, reorders, total_rev):
-        out = out.unionByName(df)
-    return out
-
-
-def _intent(text) -> F.Column:
-    toks = tokens(text)
-    out = None
-    for name, words in INTENTS:
-        cond = F.arrays_overlap(toks, F.array(*[F.lit(w) for w in words]))
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out.otherwise(F.lit("revenue"))
+NO_FIGURES = "I have no figures for that question."
+# Words that ask the policy documents too, beyond those that route a question.
+MORE_DOCUMENT_WORDS = ["returned", "refunded", "opening", "hours"]
 
 
 def question_answering_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Route every distinct logged question, answer data questions from whole-table metrics and
-    document questions from the best policy passage, and word one answer per question."""
+    """Route every distinct logged question, answer data questions from figures over all sales and
+    stock and document questions from the best policy passage, and word one answer per question."""
     f = Feeds(spark, folder)
     questions = f.answer_runs.filter(F.col("query").isNotNull()).select("query").distinct()
-    routed = questions.select("query", route_column("query").alias("route"), _intent("query").alias("intent"))
-    facts = _facts(f)
+    routed = materialize(
+        questions.select("query", route_column("query", document_words=DOCUMENT_WORDS + MORE_DOCUMENT_WORDS).alias("route"),
+                         qs.read_question("query").alias("asked"))
+        .select("query", "route", "asked.*"), "questions")
+    most = routed.agg(F.max("items")).first()[0] or qs.DEFAULT_ITEMS
+    sold = materialize(qs.sold_lines_with_orders(f.purchase_lines, f.purchases), "sold-lines")
+    facts = qs.figures(sold, f.purchases, f.products, f.shoppers, f.stores, f.stock_levels, most)
+    data = qs.answer_with_figures(routed.filter(F.col("route").isin("data", "both")), facts)
+
+    chunks = materialize(chunks_of(f.doc_files), "chunks")
     needs_docs = routed.filter(F.col("route").isin("documents", "both")).select("query")
-    hits = search_questions(spark, needs_docs, materialize(chunks_of(f.doc_files), "chunks"), k=1).filter(F.col("rank") == 1).select(
-        "query", "source_file", F.col("context").alias("passage"))
-    joined = routed.join(facts, "intent", "left").join(hits, "query", "left")
-    passage_text = F.regexp_replace(F.regexp_extract("passage", r"\n([\s\S]*)$", 1), r"\.\.\.$", "")
-    data_part = F.concat(F.lit("Based on the sales data, "), F.col("fact"), F.lit("."))
-    doc_part = F.concat(F.lit("According to the policy documents ("), F.col("source_file"), F.lit("): "), passage_text)
+    hits = search_questions(spark, needs_docs, chunks, k=1).filter(F.col("rank") == 1).select("query", "chunk_id", "source_file")
+    passages = hits.join(chunks.select("chunk_id", "chunk_to_retrieve"), "chunk_id").drop("chunk_id")
+
+    joined = routed.select("query", "route").join(data, "query", "left").join(passages, "query", "left")
+    data_part = F.concat(F.lit("Based on the sales data, "), F.col("data_answer"), F.lit("."))
+    doc_part = F.concat(F.lit("According to the policy documents ("), F.col("source_file"), F.lit("): "), F.col("chunk_to_retrieve"))
     answer = (
-        F.when(F.col("route") == "data", data_part)
-        .when(F.col("route") == "documents", F.coalesce(doc_part, F.lit("No matching passages.")))
-        .when(F.col("route") == "both", F.concat_ws(" ", data_part, doc_part))
+        F.when(F.col("route") == "data", F.coalesce(data_part, F.lit(NO_FIGURES)))
+        .when(F.col("route") == "documents", F.coalesce(doc_part, F.lit(NO_MATCH)))
+        .when(F.col("route") == "both", F.coalesce(F.concat_ws(" ", data_part, doc_part), F.lit(NO_FIGURES)))
         .when(F.col("route") == "time", F.concat(F.lit("Today is "), F.date_format(F.current_date(), "yyyy-MM-dd"), F.lit(".")))
         .otherwise(F.lit("I can help with sales, stock and store policy questions."))
     )
-    return joined.select("query", "route", answer.alias("answer"),
-                         F.when(F.col("route").isin("documents", "both"), F.col("source_file")).alias("source_file"))
+    return joined.select("query", "route", answer.alias("answer"), "source_file")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -191,8 +193,8 @@ SELECT vec_id, CAST(rank AS INTEGER) AS rank, match_id, score FROM (
 """
 
 
-def _vectors(spark, folder) -> DataFrame:
-    return vx.usable(Feeds(spark, folder).embeddings).select("vec_id", "embedding")
+def _vectors(feed: DataFrame) -> DataFrame:
+    return vx.usable(feed).select("vec_id", "embedding")
 
 
 def _trained(vectors: DataFrame):
@@ -224,7 +226,7 @@ def _indexed(vectors: DataFrame, cents: np.ndarray):
 
 def vector_topk(spark: SparkSession, folder: str) -> DataFrame:
     """Exact three nearest neighbours of every vector."""
-    vectors = _vectors(spark, folder)
+    vectors = _vectors(Feeds(spark, folder).embeddings)
     cents = _trained(vectors)
     index, radii = _indexed(vectors, cents)
     res = vx.exact_search(index, index, cents, radii, k=SEARCH_K)
@@ -233,7 +235,7 @@ def vector_topk(spark: SparkSession, folder: str) -> DataFrame:
 
 def vector_ann(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate three nearest neighbours, probing the four nearest cells."""
-    vectors = _vectors(spark, folder)
+    vectors = _vectors(Feeds(spark, folder).passage_vectors)
     cents = _trained(vectors)
     index = vx.assign_cells(vectors, cents)
     res = vx.ann_search(index, index, cents, k=SEARCH_K, nprobe=4)
@@ -242,7 +244,7 @@ def vector_ann(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_centroids_train(spark: SparkSession, folder: str) -> DataFrame:
     """Trained cell centroids of the vectors with their member counts; the centroids are stored."""
-    vectors = _vectors(spark, folder)
+    vectors = _vectors(Feeds(spark, folder).embeddings)
     cents = _trained(vectors)
     table = vx.centroid_table(spark, cents, vx.assign_cells(vectors, cents))
     out = fresh_folder(spark, "centroids")
@@ -251,22 +253,17 @@ def index_centroids_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ann_recall(spark: SparkSession, folder: str) -> DataFrame:
-    """Recall@3 of the approximate search at 1, 2, 4, 8 and all probed cells."""
-    vectors = _vectors(spark, folder)
+    """Recall@3 of the approximate passage search at 1, 2, 4, 8 and all probed cells."""
+    vectors = _vectors(Feeds(spark, folder).passage_vectors)
     cents = _trained(vectors)
     index, radii = _indexed(vectors, cents)
-    exact = vx.exact_search(index, index, cents, radii, k=SEARCH_K).persist()
+    exact = materialize(vx.exact_search(index, index, cents, radii, k=SEARCH_K), "neighbours")
     nlist = len(cents)
-    parts = []
-    for nprobe in sorted({1, 2, 4, 8, nlist}):
-        if nprobe > nlist:
-            continue
-        found = exact if nprobe == nlist else vx.ann_search(index, index, cents, k=SEARCH_K, nprobe=nprobe)
-        parts.append(vx.recall_at(found, exact).select(F.lit(nprobe).cast("int").alias("nprobe"), "recall"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        vx.recall_at(vx.ann_search(index, index, cents, k=SEARCH_K, nprobe=nprobe), exact)
+        .select(F.lit(nprobe).cast("int").alias("nprobe"), "recall")
+        for nprobe in sorted({min(n, nlist) for n in (1, 2, 4, 8, nlist)})
+    ])
 
 
 def vector_index_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,6 +108,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("embedding", T.ArrayType(T.FloatType())),
         T.StructField("label", T.IntegerType()),
     ]),
+    "passage_vectors": T.StructType([
+        T.StructField("vec_id", T.LongType()),
+        T.StructField("embedding", T.ArrayType(T.FloatType())),
+    ]),
 }
 
 RETAIL_FEEDS = ("shoppers", "products", "stores", "purchases", "purchase_lines", "stock_levels")
@@ -172,3 +176,7 @@ class Feeds:
     @cached_property
     def embeddings(self) -> DataFrame:
         return self.read("embeddings")
+
+    @cached_property
+    def passage_vectors(self) -> DataFrame:
+        return self.read("passage_vectors")

@@ -46,6 +46,60 @@ def test_question_answering_batch_answers_every_question(spark, sf001):
     assert all(r.source_file for r in rows if r.route in ("documents", "both"))
 
 
+def test_answers_agree_with_the_reports(spark, sf001):
+    from lustra.plans import retail as reports
+
+    f = Feeds(spark, sf001)
+    lines, purchases = f.purchase_lines, f.purchases
+    answer = {r.query: r.answer for r in answers.question_answering_batch(spark, sf001).collect()}
+
+    def in_order(question, names):
+        places = [answer[question].find(n) for n in names]
+        assert names and -1 not in places and places == sorted(places), (question, names, answer[question])
+
+    in_order("What are the top 3 products by revenue?",
+             [f"{r.product_name} by {r.brand}: ${r.total_revenue:,.2f}" for r in ops.top_products(lines, f.products, n=3).collect()])
+    in_order("Show monthly revenue for 2023.",
+             [f"{r.order_month:%Y-%m}: ${r.monthly_revenue:,.2f}" for r in ops.monthly_revenue_for_year(lines, purchases, 2023).collect()])
+    in_order("What is total revenue by category?",
+             [f"{r.category}: ${r.total_revenue:,.2f}" for r in reports.revenue_by_category(spark, sf001).collect()])
+    in_order("Which states bring in the most revenue?",
+             [f"{r.state}: ${r.revenue:,.2f}" for r in reports.revenue_by_state(spark, sf001).take(5)])
+    in_order("Which store has the highest average order value?",
+             [f"{r.store_name}: ${r.avg_order_value:,.2f}" for r in reports.top_store_by_aov(spark, sf001).collect()])
+    in_order("Which stores need the most reorders?",
+             [f"{r.store_name}: {r.reorder_count:,}" for r in reports.stores_by_reorders(spark, sf001).take(5)])
+    in_order("What share of sales is organic?", [f"{reports.organic_share(spark, sf001).first().organic_pct:.2f}%"])
+    in_order("Who are our top 5 customers by lifetime spend?",
+             [f"${r.lifetime_spend:,.2f}" for r in reports.top_customers(spark, sf001).take(5)])
+    in_order("How many orders are there?", [f"orders: {ops.order_count(purchases).first()[0]:,}"])
+    online = ops.online_orders(purchases).filter(F.year("order_date") == 2023).count()
+    in_order("How many orders were placed online in 2023?", [f"orders: {online:,}"])
+    sold = ops.sales_enriched(lines, purchases, f.products, f.shoppers, f.stores)
+    by_units = sold.groupBy("brand").agg(F.sum("quantity").alias("units")).orderBy(F.desc("units"), "brand").take(1)
+    assert by_units[0].brand in answer["Which brands sold the most units?"].split(";")[0]
+    in_store = sold.filter("category = 'Skincare' AND channel = 'in-store'").groupBy("product_id", "product_name").agg(
+        F.sum("revenue").alias("r")).orderBy(F.desc("r"), "product_id").take(5)
+    in_order("Which skincare products sell best in stores?", [f"{r.product_name} by" for r in in_store])
+
+
+def test_questions_name_subject_filters_and_count(spark):
+    from lustra.operators.questions import read_question
+
+    asked = {  # made-up wordings
+        "What are the top 10 best-selling products by revenue?": ("products", "", "", "", 10),
+        "Which bath & body products sell best online in 2024?": ("products", "bath body", "online", "2024", 5),
+        "Which store has the highest average order value?": ("store_order_value", "", "", "", 1),
+        "Which product categories are most popular with online vs. in-store customers?": ("channel_categories", "", "", "", None),
+        "How much do Gold members spend?": ("tier_spend", "gold", "", "", None),
+        "Which brands have the highest average customer rating?": ("brand_ratings", "", "", "", 5),
+        "What is the average basket size by channel and loyalty tier?": ("basket_by_tier", "", "", "", None),
+        "Who won the game?": (None, "", "", "", 5),
+    }
+    df = spark.createDataFrame([(q,) for q in asked], "query string").select("query", read_question("query").alias("a"))
+    assert {r.query: tuple(r.a) for r in df.collect()} == asked
+
+
 def test_metric_query_over_the_stock_view(spark, sf001):
     f = Feeds(spark, sf001)
     view = ops.inventory_enriched(f.stock_levels, f.stores, f.products)

@@ -53,7 +53,7 @@ def test_ann_recall_laws(spark, sf001):
     probes = sorted(rows)
     assert probes[:4] == [1, 2, 4, 8]
     assert all(rows[a] <= rows[b] + 1e-12 for a, b in zip(probes, probes[1:]))
-    assert rows[probes[-1]] == 1.0
+    assert rows[probes[-1]] == 1.0 and rows[4] >= 0.9
     assert all(0.0 <= v <= 1.0 for v in rows.values())
 
 
@@ -75,7 +75,7 @@ def test_ann_recall_on_clustered_vectors(spark):
 
 def test_ann_scores_are_true_and_never_self(spark, sf001):
     ann = jobs.vector_ann(spark, sf001)
-    emb = spark.read.parquet(os.path.join(sf001, "embeddings.parquet"))
+    emb = spark.read.parquet(os.path.join(sf001, "passage_vectors.parquet"))
     q = emb.select(F.col("vec_id"), F.col("embedding").alias("a"))
     m = emb.select(F.col("vec_id").alias("match_id"), F.col("embedding").alias("b"))
     checked = ann.join(q, "vec_id").join(m, "match_id").select(

@@ -63,3 +63,17 @@ def test_vector_search_is_an_equi_join_on_cells(spark, sf001):
     plan = plan_of(documents.vector_ann(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "FlatMapCoGroupsInPandas" in plan
+
+
+def test_search_plan_does_not_grow_with_the_cells(spark):
+    import numpy as np
+
+    from lustra.operators import vectors as vx
+
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<float>")
+    sizes = []
+    for cells in (2, 30):
+        cents = np.random.default_rng(1).normal(size=(cells, 2))
+        index = vx.assign_cells(rows, cents)
+        sizes.append(len(plan_of(vx.ann_search(index, index, cents)).splitlines()))
+    assert sizes[0] == sizes[1]
