@@ -7,7 +7,7 @@ projection per partition with no Python in the path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lustra.functions.text import is_blank, strip, tokens
@@ -167,3 +167,40 @@ def route_column(text, data_words=DATA_WORDS, document_words=DOCUMENT_WORDS, tim
 def route_questions(runs: DataFrame, text: str = "query") -> DataFrame:
     """Per distinct run: the route of its question."""
     return runs.dropDuplicates(["run_id"]).select("run_id", route_column(text).alias("route"))
+
+
+TURNS_PER_BLOCK = 10_000
+
+
+def handoff_trace(items: DataFrame) -> DataFrame:
+    """Every hand-off to a specialist: the question before it, the tool, and how long it took.
+
+    The question is the nearest earlier user item (NULL when its content is not a text), the return
+    is the first later output with the same call id. A long conversation is scanned in blocks of
+    turns, each of which takes over the last question of the blocks before it.
+    """
+    parsed = parse_items(items).filter(F.col("_is_object")).select(
+        "conv_id", "turn", "logged_at", _field("type").alias("type"), _field("name").alias("tool"), _field("call_id").alias("call_id"),
+        F.when(_field("role") == "user", F.struct(_content_string().alias("text"))).alias("asked"),
+        F.floor(F.col("turn") / TURNS_PER_BLOCK).alias("_block"),
+    )
+    earlier = Window.partitionBy("conv_id", "_block").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = parsed.groupBy("conv_id", "_block").agg(F.max_by("asked", F.when(F.col("asked").isNotNull(), F.col("turn"))).alias("asked"))
+    before = Window.partitionBy("conv_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("conv_id", "_block", F.last("asked", ignorenulls=True).over(before).alias("_carried"))
+    calls = (
+        parsed.withColumn("_asked", F.last("asked", ignorenulls=True).over(earlier))
+        .filter(F.col("type").isin("function_call", "function_call_output"))
+        .join(carried, ["conv_id", "_block"])
+    )
+    # Read backwards, the last output seen is the next one; items without a call id stand alone.
+    alone = F.when(F.col("call_id").isNull(), F.col("turn"))
+    later = Window.partitionBy("conv_id", "call_id", alone).orderBy(F.desc("turn")).rowsBetween(Window.unboundedPreceding, -1)
+    output = F.when(F.col("type") == "function_call_output", F.struct("logged_at"))
+    return (
+        calls.withColumn("_returned", F.last(output, ignorenulls=True).over(later))
+        .filter(F.col("type") == "function_call")
+        .select("conv_id", "turn", "tool", F.coalesce("_asked", "_carried")["text"].alias("question"),
+                F.col("logged_at").alias("called_at"), F.col("_returned.logged_at").alias("returned_at"))
+        .withColumn("wait_seconds", F.expr("timestampdiff(MICROSECOND, called_at, returned_at) / 1e6"))
+    )

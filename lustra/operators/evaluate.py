@@ -147,3 +147,27 @@ def evaluation_summary(runs: DataFrame) -> DataFrame:
         F.avg("rv").alias("mean_relevance"),
         share("sp").alias("safety_rate"),
     )
+
+
+def retrieval_evaluation(runs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Per run with expected facts: how many its passages and its answer hold, and where facts were lost.
+
+    ``passages`` has ``query, rank, text``, a few rows per question. A fact is held by a text that
+    contains it, whatever the case; a NULL fact is held by none.
+    """
+    found = passages.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", F.lower("text").alias("text")))).alias("_found"))
+    judged = runs.dropDuplicates(["run_id"]).filter(F.size("expected_facts") > 0).join(found, "query", "left").withColumn(
+        "_facts", F.expr("""transform(expected_facts, f -> struct(
+            coalesce(exists(_found, p -> contains(p.text, lower(f))), false) AS found,
+            coalesce(contains(lower(response), lower(f)), false) AS answered))"""))
+
+    def count(condition):
+        return F.expr(f"size(filter(_facts, x -> {condition}))")
+
+    return judged.select(
+        "run_id", "route", F.size("expected_facts").alias("facts"), count("x.found").alias("in_passages"),
+        count("x.answered").alias("in_answer"), count("x.found AND NOT x.answered").alias("lost_by_answer"),
+        count("NOT x.found AND NOT x.answered").alias("lost_by_search"),
+        F.expr("array_min(transform(filter(_found, p -> exists(expected_facts, f -> contains(p.text, lower(f)))), p -> p.rank))")
+        .cast("int").alias("first_rank"),
+    )

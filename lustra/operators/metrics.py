@@ -43,7 +43,7 @@ SYNONYMS = {
 # Words people use for columns to group or filter by.
 COLUMN_SYNONYMS = {
     "order total": "total_amount", "store size": "square_footage", "stock": "quantity_on_hand",
-    "stock level": "quantity_on_hand", "inventory level": "quantity_on_hand",
+    "inventory level": "quantity_on_hand", "stock level": "quantity_on_hand",
     "discount rate": "discount_pct", "discount percentage": "discount_pct",
 }
 

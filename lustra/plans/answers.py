@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from lustra.operators import metrics
 from lustra.operators import questions as qs
 from lustra.operators import retail as ops
 from lustra.operators.conversations import DOCUMENT_WORDS, route_column
+from lustra.plans import retail
 from lustra.plans.documents import chunks_of
 from lustra.plans.pipeline import NO_MATCH, search_questions
 from lustra.session import materialize
+from lustra.sources.catalog import publish_table
 from lustra.sources.feeds import Feeds
 
 
@@ -58,3 +62,49 @@ def question_answering_batch(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.lit("I can help with sales, stock and store policy questions."))
     )
     return joined.select("query", "route", answer.alias("answer"), "source_file")
+
+
+# The benchmark questions with the report that answers each, its group columns and its figure.
+BENCHMARK = [
+    ("What are the top 10 best-selling products by revenue?", retail.top_products, retail.TOP_PRODUCTS_SQL, ["product_id"], "total_revenue"),
+    ("Which store has the highest average order value?", retail.top_store_by_aov, retail.TOP_STORE_BY_AOV_SQL, ["store_id"], "avg_order_value"),
+    ("How does spending differ between loyalty tiers?", retail.spend_by_tier, retail.SPEND_BY_TIER_SQL, ["loyalty_tier"], "revenue_per_buyer"),
+    ("What percentage of sales is organic?", retail.organic_share, retail.ORGANIC_SHARE_SQL, [], "organic_pct"),
+    ("Which categories are most popular online and in stores?", retail.category_by_channel, retail.CATEGORY_BY_CHANNEL_SQL,
+     ["channel", "category"], "units"),
+    ("Which stores need the most reorders?", retail.stores_by_reorders, retail.STORES_BY_REORDERS_SQL, ["store_id"], "reorder_count"),
+    ("What was the monthly revenue in 2024?", retail.monthly_revenue_for_year, retail.MONTHLY_REVENUE_FOR_YEAR_SQL,
+     ["order_month"], "monthly_revenue"),
+    ("Which brands are rated highest?", retail.top_rated_brands, retail.TOP_RATED_BRANDS_SQL, ["brand"], "avg_rating"),
+    ("What is the average basket size by channel and loyalty tier?", retail.basket_size, retail.BASKET_SIZE_SQL,
+     ["channel", "loyalty_tier"], "avg_units"),
+    ("Which states bring in the most revenue?", retail.revenue_by_state, retail.REVENUE_BY_STATE_SQL, ["state"], "revenue"),
+]
+
+
+def _group_sql(column: str) -> str:
+    return f"strftime({column}, '%Y-%m')" if column == "order_month" else f"CAST({column} AS VARCHAR)"
+
+
+BENCHMARK_ANSWERS_SQL = " UNION ALL ".join(
+    f"SELECT {no} AS question_no, '{text}' AS question, "
+    + ", ".join(f"{_group_sql(by[i]) if i < len(by) else 'CAST(NULL AS VARCHAR)'} AS group_{i + 1}" for i in range(2))
+    + f", CAST({value} AS DOUBLE) AS value FROM ({sql})"
+    for no, (text, _, sql, by, value) in enumerate(BENCHMARK, start=1)
+)
+
+
+def benchmark_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The true answers to the benchmark questions, one row per figure; published as
+    ``lustra_answers.benchmark`` so that an assistant's answers can be judged against them."""
+    def group(by, i):
+        if i >= len(by):
+            return F.lit(None).cast("string")
+        return F.date_format(by[i], "yyyy-MM") if by[i] == "order_month" else F.col(by[i]).cast("string")
+
+    answers = reduce(DataFrame.unionByName, [
+        report(spark, folder).select(F.lit(no).alias("question_no"), F.lit(text).alias("question"), group(by, 0).alias("group_1"),
+                                     group(by, 1).alias("group_2"), F.col(value).cast("double").alias("value"))
+        for no, (text, report, _, by, value) in enumerate(BENCHMARK, start=1)
+    ])
+    return publish_table(spark, answers, "lustra_answers.benchmark", "True answers to the benchmark questions")

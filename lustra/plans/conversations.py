@@ -226,3 +226,27 @@ GROUP BY r.app_version
 def evaluation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Pass rates and mean scores per app version."""
     return ev.evaluation_summary(Feeds(spark, folder).answer_runs)
+
+
+_HANDOFFS = f"""
+WITH {_ITEMS}, {_OBJECTS},
+i AS (SELECT conv_id, turn, logged_at, json_extract_string(item, '$.type') AS type, json_extract_string(item, '$.role') AS role,
+    json_extract_string(item, '$.name') AS tool, json_extract_string(item, '$.call_id') AS call_id,
+    CASE WHEN json_type(item, '$.content') = 'VARCHAR' THEN json_extract_string(item, '$.content') END AS content
+    FROM objects JOIN (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, logged_at FROM chat_items) USING (conv_id, turn))
+SELECT c.conv_id, c.turn, c.tool,
+  (SELECT arg_max(coalesce(u.content, chr(0)), u.turn) FROM i u WHERE u.conv_id = c.conv_id AND u.turn < c.turn AND u.role = 'user') AS question,
+  c.logged_at AS called_at,
+  (SELECT arg_min(r.logged_at, r.turn) FROM i r WHERE r.conv_id = c.conv_id AND r.turn > c.turn
+     AND r.type = 'function_call_output' AND r.call_id = c.call_id) AS returned_at
+FROM i c WHERE c.type = 'function_call'
+"""
+HANDOFF_TRACE_SQL = f"""
+SELECT * REPLACE (nullif(question, chr(0)) AS question), date_diff('microsecond', called_at, returned_at) / 1e6 AS wait_seconds
+FROM ({_HANDOFFS})
+"""
+
+
+def handoff_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hand-off of the assistant to a specialist, with its question and waiting time."""
+    return conv.handoff_trace(Feeds(spark, folder).chat_items)

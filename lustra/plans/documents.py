@@ -313,3 +313,29 @@ ctx AS (SELECT query, string_agg('Result ' || CAST(rank AS VARCHAR) || ' | Sourc
           chr(10) || chr(10) ORDER BY rank) AS context FROM hits GROUP BY query)
 SELECT h.query, h.rank, h.chunk_id, h.source_file, h.score, c.context FROM hits h JOIN ctx c USING (query)
 """
+
+
+def retrieval_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Tells for every evaluated question whether missing facts were lost by the search or by the answer."""
+    from lustra.operators.evaluate import retrieval_evaluation as evaluate
+    from lustra.plans.pipeline import search_questions
+
+    f = Feeds(spark, folder)
+    chunks = materialize(chunks_of(f.doc_files), "chunks")
+    questions = f.answer_runs.filter(F.col("query").isNotNull()).select("query").distinct()
+    hits = search_questions(spark, questions, chunks).join(chunks.select("chunk_id", F.col("chunk_to_retrieve").alias("text")), "chunk_id")
+    return evaluate(f.answer_runs, hits.select("query", "rank", "text"))
+
+
+RETRIEVAL_EVALUATION_SQL = f"""
+WITH found AS (SELECT query, rank, lower(chunk_to_retrieve) AS text FROM ({DOCUMENT_SEARCH_BATCH_SQL}) JOIN ({DOCUMENT_CHUNK_SQL}) USING (chunk_id)),
+runs AS (SELECT DISTINCT ON (run_id) * FROM answer_runs WHERE len(expected_facts) > 0),
+facts AS (SELECT run_id, route, query, response, unnest(expected_facts) AS fact FROM runs),
+judged AS (SELECT run_id, route, coalesce(contains(lower(response), lower(fact)), false) AS answered,
+    (SELECT min(rank) FROM found f WHERE f.query = facts.query AND contains(f.text, lower(fact))) AS rank FROM facts)
+SELECT run_id, route, CAST(COUNT(*) AS INTEGER) AS facts, CAST(COUNT(rank) AS INTEGER) AS in_passages,
+    CAST(COUNT(*) FILTER (WHERE answered) AS INTEGER) AS in_answer,
+    CAST(COUNT(*) FILTER (WHERE NOT answered AND rank IS NOT NULL) AS INTEGER) AS lost_by_answer,
+    CAST(COUNT(*) FILTER (WHERE NOT answered AND rank IS NULL) AS INTEGER) AS lost_by_search, min(rank) AS first_rank
+FROM judged GROUP BY run_id, route
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lustra.functions.text import clean_label, strip
 from lustra.operators.current import current_lines, current_purchases, current_shoppers, current_stock
 from lustra.operators.quality import require_unique_key
+from lustra.plans.dictionary import column_descriptions
 from lustra.plans.sql_parts import label_sql
 from lustra.sources.catalog import publish_table
 from lustra.sources.feeds import RETAIL_FEEDS, Feeds
@@ -104,8 +105,7 @@ def publish_clean_feeds(spark: SparkSession, folder: str, namespace: str = "lust
     published, quarantined = clean_feeds(f)
     counts_pub = {}
     for name, df in published.items():
-        back = publish_table(spark, df, f"{namespace}.{name}", f"Current, cleaned {name}",
-                             {c: f"{c} of the current row" for c in df.columns[:1]})
+        back = publish_table(spark, df, f"{namespace}.{name}", f"Current, cleaned {name}", column_descriptions(name))
         counts_pub[name] = back
     q = publish_table(spark, quarantined, f"{namespace}.quarantine", "Rows kept out of the clean tables, with the reason")
     read = reduce(DataFrame.unionByName, [

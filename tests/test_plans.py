@@ -77,3 +77,10 @@ def test_search_plan_does_not_grow_with_the_cells(spark):
         index = vx.assign_cells(rows, cents)
         sizes.append(len(plan_of(vx.ann_search(index, index, cents)).splitlines()))
     assert sizes[0] == sizes[1]
+
+
+def test_quality_report_reads_the_lines_once(spark, sf001):
+    from lustra.plans import profile
+
+    plan = plan_of(profile.feed_quality_report(spark, sf001))
+    assert sum("ReadSchema" in line and "discount_pct" in line for line in plan.splitlines()) == 1
