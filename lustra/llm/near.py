@@ -5,8 +5,12 @@ down a path: at every level it chooses its smallest shingle under that level's h
 documents that chose alike share a node. Two sets of similarity s take the same step with
 probability s, so similar documents stay together while others part. Nodes with one document end,
 small nodes are compared exhaustively, larger ones branch on. Those still large at the last level
-hold many near copies: each member is compared with the node's first, and exhaustively with a few
-random others.
+are crowded: they hold many near copies, or documents that share a long template.
+
+Crowded documents are joined exactly, in two steps. First each is compared with the most central
+member of its nodes, the one whose shingles the most others hold, which joins the copies of one
+original. Then documents that are still apart are compared when they share one of their rarest
+shingles: two sets that are similar enough always do, while a common template is not among them.
 
 Every link is confirmed on the full shingle sets. Comparisons between documents that confirmed
 links already join are skipped, so a group of n copies costs about n of them, not n squared.
@@ -85,19 +89,70 @@ def _sketch(batches):
 
 
 def _nodes(sets: DataFrame) -> DataFrame:
-    """The last node of each set in every tree, as (row, node, size, lead), without sets alone."""
+    """The last node of each set in every tree, as (row, node, size), without sets alone."""
     steps = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
                         lambda t: F.struct(*[F.element_at("paths", (t * LEVELS + k + 1).cast("int")).alias(f"p{k}") for k in range(LEVELS)]))
     at = sets.select("row", F.explode(steps).alias("p")).select("row", "p.*").withColumn("size", F.lit(SMALL + 1).cast("long"))
-    at = at.withColumn("node", F.lit(0).cast("long")).withColumn("lead", F.col("row"))
+    at = at.withColumn("node", F.lit(0).cast("long"))
     for k in range(LEVELS):
         branching = at.where(F.col("size") > SMALL)
-        below = branching.groupBy(f"p{k}").agg(F.count("*").alias("n"), F.min("row").alias("first")).where("n > 1")
+        below = branching.groupBy(f"p{k}").agg(F.count("*").alias("n")).where("n > 1")
         done = at.where(F.col("size") <= SMALL)
-        moved = branching.join(below, f"p{k}").withColumns({"node": F.col(f"p{k}"), "size": F.col("n"), "lead": F.col("first")})
+        moved = branching.join(below, f"p{k}").withColumns({"node": F.col(f"p{k}"), "size": F.col("n")})
         moved = moved.select(*at.columns)
         at = materialize(moved if k == 0 else done.unionByName(moved), "tree-nodes")
-    return at.select("row", "node", "size", "lead")
+    return at.select("row", "node", "size")
+
+
+def _grams(batches):
+    for batch in batches:
+        for part, words in blocks(batch, lower=True):
+            found, n = shingles(words)
+            rows = part.column(part.schema.get_field_index("row")).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(rows, n)), pa.array(np.repeat(n, n).astype(np.int64)), pa.array(signed(found))], names=["row", "n", "gram"])
+
+
+def _shared_grams(texts: DataFrame) -> DataFrame:
+    """(row, n, gram, held) for every shingle that several of the texts hold: ``n`` is the number of
+    shingles of the row, ``held`` the number of rows with this one."""
+    every = materialize(texts.select("row", "text").mapInArrow(_grams, "row long, n long, gram long"), "crowded-shingles")
+    held = every.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
+    return materialize(every.join(held, "gram").select("row", "n", "gram", "held"), "shared-shingles")
+
+
+def _with_centre(crowded: DataFrame, shared: DataFrame) -> DataFrame:
+    """Pairs of each node's most central member with the others."""
+    weights = shared.groupBy("row").agg((F.sum("held") / F.first("n")).alias("weight"))
+    centres = crowded.join(weights, "row").groupBy("node").agg(F.max(F.struct("weight", "row")).alias("c"))
+    met = crowded.join(centres.select("node", F.col("c.row").alias("centre")), "node").where("row <> centre")
+    return met.select(F.least("row", "centre").alias("a"), F.greatest("row", "centre").alias("b")).distinct()
+
+
+def _sharing_rare(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs of different components that can be similar enough.
+
+    With the shingles of all sets in one order, two sets with ``o`` in common share one of the
+    first ``n - o + 1`` of either. At the similarity s the larger set has at least s * n in common
+    with the smaller, and the smaller at least 2s / (1 + s) of its own. Any order will do; here
+    shingles that only one component holds come first, as they lead to no pair, then rare ones.
+    """
+    rooted = shared.join(roots.select(F.col("a").alias("row"), "root"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    across = rooted.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("gram")
+    own = rooted.join(across, "gram").groupBy("row", "root", "n").agg(F.array_sort(F.collect_list(F.struct("held", "gram"))).alias("grams"))
+    size, before = F.col("n"), F.col("n") - F.size("grams")
+    larger = size - F.ceil(size * SIMILARITY / 100) + 1
+    smaller = size - F.ceil(size * (2 * SIMILARITY) / (100 + SIMILARITY)) + 1
+    first = F.slice("grams", F.lit(1), F.greatest(larger - before, F.lit(0)).cast("int"))
+    entries = materialize(own.select("row", "root", "n", (smaller - before).alias("rare"), F.posexplode(first).alias("i", "g")).select(
+        "row", "root", "n", F.col("g.gram").alias("gram"), (F.col("i") < F.col("rare")).alias("rare")), "rare-shingles")
+
+    # Components meet before their members do, so members of one component are never paired.
+    held = entries.where("rare").select("gram", F.col("root").alias("other")).distinct()
+    meeting = entries.join(held, "gram").where("root <> other").select("gram", "other", F.col("row").alias("x"), F.col("n").alias("n_x"))
+    rare = entries.where("rare").select("gram", F.col("root").alias("other"), F.col("row").alias("y"), F.col("n").alias("n_y"))
+    pairs = meeting.join(rare, ["gram", "other"]).where("n_y <= n_x").where(100 * F.col("n_y") >= SIMILARITY * F.col("n_x"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -156,24 +211,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = sets.select("row", "n_shingles", "sketch")
 
     nodes = _nodes(sets)
-    firsts = _alike(nodes.where("row <> lead").select(F.col("lead").alias("a"), F.col("row").alias("b")).distinct(), sketches)
-    part = F.when(F.col("size") > SMALL, F.pmod(F.xxhash64("row", "node"), F.ceil(F.col("size") / SMALL))).otherwise(0)
-    groups = nodes.groupBy("node", part.alias("part")).agg(F.array_sort(F.collect_set("row")).alias("rows"))
+    groups = nodes.where(F.col("size") <= SMALL).groupBy("node").agg(F.array_sort(F.collect_set("row")).alias("rows"))
     pairs = groups.select(F.posexplode("rows").alias("i", "a"), "rows").select(
         "a", F.explode(F.slice("rows", F.col("i") + 2, F.size("rows"))).alias("b")).distinct()
-    others = _alike(pairs, sketches)
-    candidates = materialize(firsts.withColumn("first", F.lit(True)).union(others.withColumn("first", F.lit(False))), "pairs")
+    pairs = materialize(_alike(pairs, sketches), "pairs")
+    crowded = nodes.where(F.col("size") > SMALL).select("row", "node")
 
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row"), F.lit(False).alias("crowded")).union(
+        crowded.select("row", F.lit(True))).groupBy("row").agg(F.max("crowded").alias("crowded"))
     wanted = classes.select("c.*").join(wanted, "row")
-    texts = materialize(text.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["row"]).select("row", "text"), "compared-texts")
-    links = materialize(_confirmed(candidates.where("first").select("a", "b"), texts), "links")
+    texts = materialize(text.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["row"]).select("row", "text", "crowded"), "compared-texts")
+    shared = _shared_grams(texts.where("crowded"))
+    links = materialize(_confirmed(_alike(_with_centre(crowded, shared), sketches), texts), "links")
     roots = components(links)
-    rest = candidates.where(~F.col("first")).select("a", "b")
     for side in ("a", "b"):
-        rest = rest.join(roots.select(F.col("a").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
-    apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
-    more = _confirmed(rest.where(apart).select("a", "b"), texts)
+        pairs = pairs.join(roots.select(F.col("a").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    apart = pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    rest = apart.union(_alike(_sharing_rare(shared, roots), sketches)).distinct()
+    more = _confirmed(rest, texts)
     roots = components(roots.select("a", F.col("root").alias("b")).union(more))
 
     rooted = classes.select(*same, "least_id", F.col("c.row").alias("a")).join(roots, "a", "left").withColumn("root", F.coalesce("root", "a"))

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -89,3 +90,30 @@ def test_filters_keep_columns_and_accept_empty_tables(spark, step):
     assert step(extra).columns == extra.columns
     assert step(extra).count() > 0
     assert step(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def edited(own, places, mark):
+    """``own`` with a new word at each of the places."""
+    out = list(own)
+    for k in places:
+        out[k] = f"{mark}x{k}"
+    return " ".join(out)
+
+
+def test_copies_that_only_resemble_their_original_form_one_group(spark):
+    own = prose(500, 900, 5000).split()
+    copies = [edited(own, random.Random(i).sample(range(5, 890), 20), i) for i in range(600)]
+    data = [(i, t) for i, t in enumerate(copies[:400] + [" ".join(own)] + copies[400:])]
+    found = near.near_duplicate_groups(spark.createDataFrame(data, "doc_id long, text string").coalesce(1))
+    assert found.select("component_id").distinct().count() == 1
+
+
+def test_pairs_are_found_among_documents_with_one_template(spark):
+    template = prose(600, 830, 5000)
+    data = []
+    for i in range(300):
+        own = prose(1000 + i, 180, 10**6).split()
+        # Twins have 0.76 of their shingles in common, other documents 0.70.
+        data += [(2 * i, f"{template} {' '.join(own)}"), (2 * i + 1, f"{template} {' '.join(own[:45])} {prose(5000 + i, 135, 10**6)}")]
+    found = near.near_duplicate_groups(spark.createDataFrame(data, "doc_id long, text string"))
+    assert collected(found, "doc_id", "component_id") == [(i, i - i % 2) for i in range(600)]
