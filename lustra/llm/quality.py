@@ -6,8 +6,8 @@ them are counted per host. A line is removed where it is above the limit, and a
 loses most of its words this way is rejected, as is one that fails the base rules (too short, or
 too much of it repeats itself).
 
-Copies of one document must not make its own lines look like boilerplate, so documents with the
-same longest line count as one document.
+Copies of one document must not make its own lines look like boilerplate, so texts of the same words
+count as one document, among the holders of a line and among the documents of the host.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def _line_keys(words: Words, first: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Hashes of lines as sequences of lower-case words."""
+    """Hashes of lines, or of whole texts, as sequences of lower-case words."""
     lower = Words.__new__(Words)
     lower.data = np.where((words.data >= 65) & (words.data <= 90), words.data + 32, words.data).astype(np.uint8)
     h = span_hashes(lower.data, words.starts, words.ends)
@@ -97,15 +97,13 @@ def _describe(batches):
             lines = np.bincount(text, minlength=n_texts)
             keys = _line_keys(words, first, n)
             offsets = np.concatenate([[0], np.cumsum(lines)]).astype(np.int32)
-            family = np.zeros(n_texts, np.int64)
-            if len(keys):
-                order = np.lexsort((signed(keys), ends - starts, text))
-                last = order[np.flatnonzero(np.append(text[order][1:] != text[order][:-1], True))]
-                family[text[last]] = signed(keys)[last]
+            digest = np.zeros(n_texts, np.int64)
+            full = np.flatnonzero(words.counts)
+            digest[full] = signed(_line_keys(words, words.first[full], words.counts[full]))
             code_points = ~words.space & ((words.data & 0xC0) != 0x80)
             stats = [
                 words.counts, _sums(code_points, words.offsets), _sums(_SYMBOL[words.data], words.offsets),
-                lines - np.bincount(text[distinct], minlength=n_texts), _repeated_words(words), family,
+                lines - np.bincount(text[distinct], minlength=n_texts), _repeated_words(words), digest,
             ]
             yield pa.RecordBatch.from_arrays(
                 [c for c, f in zip(part.columns, part.schema) if f.name != "text"]
@@ -113,7 +111,7 @@ def _describe(batches):
                 + [pa.ListArray.from_arrays(offsets, pa.array(signed(keys))),
                    pa.ListArray.from_arrays(offsets, pa.array(n.astype(np.int32)))],
                 names=[f.name for f in part.schema if f.name != "text"]
-                + ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "family", "lines", "line_words"],
+                + ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "digest", "lines", "line_words"],
             )
 
 
@@ -121,18 +119,18 @@ def _described(rows: DataFrame) -> DataFrame:
     """Counts and hashed lines of each row of (key columns, host, text)."""
     schema = frames.with_fields(rows, [c for c in rows.columns if c != "text"],
                                 "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-                                "family long, lines array<long>, line_words array<int>")
+                                "digest long, lines array<long>, line_words array<int>")
     return rows.mapInArrow(_describe, schema)
 
 
 def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
     """Add ``base_failed``, ``kept``, ``removed_words`` and ``removed_lines`` to described rows."""
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "line-quality")
-    held = rows.select("row", "host", "family", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", "host", "family", F.xxhash64("host", "l.lines").alias("place"), "l.lines", "l.line_words")
-    per_line = held.groupBy("host", "place", "family").agg(F.lit(1).alias("one")).groupBy("host", "place").agg(
+    held = rows.select("row", "host", "digest", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        "row", "host", "digest", F.xxhash64("host", "l.lines").alias("place"), "l.lines", "l.line_words")
+    per_line = held.groupBy("host", "place", "digest").agg(F.lit(1).alias("one")).groupBy("host", "place").agg(
         F.sum("one").alias("holders")).where(F.col("holders") > limits.documents)
-    hosts = rows.where("n_words > 0").groupBy(F.col("host").alias("of_host")).agg(F.count("*").alias("host_documents"))
+    hosts = rows.where("n_words > 0").groupBy(F.col("host").alias("of_host"), "digest").agg(F.lit(1).alias("one")).groupBy("of_host").agg(F.sum("one").alias("host_documents"))
     common = per_line.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).where(
         F.col("holders") > limits.share * F.col("host_documents")).select("place")
     lost = held.select("row", "place", "lines", "line_words").join(common, "place", "left_semi").groupBy("row").agg(

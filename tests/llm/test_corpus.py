@@ -38,6 +38,15 @@ def test_lines_of_a_host_are_removed_and_depleted_documents_rejected(spark):
     assert len(cleaned) == len(data) - 1
 
 
+def test_a_notice_longer_than_the_text_beside_it_is_removed(spark):
+    notice, menu = prose(900, 40), "Home  About us Contact"
+    data = [(i, f"{menu}\n{notice}\n" + "\n".join(prose(100 * i + k, 20) for k in range(4)), "a", "en", 0) for i in range(30)]
+    # Copies in another layout are one document and do not raise the number that a line needs.
+    data += [(100 + i, prose(7, 60).replace(" ", " " * (1 + i % 2)), "a", "en", 0) for i in range(600)]
+    found = {r.doc_id: r.removed_words for r in quality.line_quality(frame(spark, data)).collect()}
+    assert found == {i: 44 if i < 100 else 0 for i in found}
+
+
 def test_targets_stop_at_twice_the_source():
     assert mixing.source_targets({"b": 100, "a": 100, None: 100}) == {"a": 200.0, "b": 500 / 3, None: 250 / 3}
     assert mixing.source_targets({"a": 0}) == {"a": 0.0}
