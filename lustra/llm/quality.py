@@ -31,12 +31,19 @@ REPEAT_WINDOW = 5
 
 @dataclass(frozen=True)
 class Limits:
-    """A line is boilerplate when over ``share`` of its host's documents and over ``documents``
-    of them hold it. A document is depleted when fewer than ``least_words`` words or less than
-    ``least_left`` of its words are left."""
-
-    share: float = 0.1
-    documents: int = 20
+    """A line is boilerplate when over ``documents`` of its host's documents hold it and these are
+    over ``share`` of them, or over ``many`` where the line has ``many_words`` words or more. A
+    document is depleted when fewer than ``least_words`` words or less than ``least_left`` of its
+    words are left.
+
+    In hosts of 500 documents, ordinary lines are held by up to 4.7% and boilerplate by 8.6% or
+    more; in hosts of 50, ordinary lines by up to 5 documents. Short lines such as headings recur
+    by themselves in a large host, so only their share counts."""
+
+    share: float = 0.07
+    documents: int = 5
+    many: int = 10_000
+    many_words: int = 5
     least_words: int = 10
     least_left: float = 0.5
 
@@ -128,11 +135,12 @@ def _judged(rows: DataFrame, limits: Limits) -> DataFrame:
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "line-quality")
     held = rows.select("row", "host", "digest", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
         "row", "host", "digest", F.xxhash64("host", "l.lines").alias("place"), "l.lines", "l.line_words")
-    per_line = held.groupBy("host", "place", "digest").agg(F.lit(1).alias("one")).groupBy("host", "place").agg(
-        F.sum("one").alias("holders")).where(F.col("holders") > limits.documents)
+    per_line = held.groupBy("host", "place", "digest").agg(F.lit(1).alias("one"), F.max("line_words").alias("words")).groupBy("host", "place").agg(
+        F.sum("one").alias("holders"), F.max("words").alias("words")).where(F.col("holders") > limits.documents)
     hosts = rows.where("n_words > 0").groupBy(F.col("host").alias("of_host"), "digest").agg(F.lit(1).alias("one")).groupBy("of_host").agg(F.sum("one").alias("host_documents"))
+    many = (F.col("holders") > limits.many) & (F.col("words") >= limits.many_words)
     common = per_line.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).where(
-        F.col("holders") > limits.share * F.col("host_documents")).select("place")
+        many | (F.col("holders") > limits.share * F.col("host_documents"))).select("place")
     lost = held.select("row", "place", "lines", "line_words").join(common, "place", "left_semi").groupBy("row").agg(
         F.sum("line_words").alias("removed_words"), F.collect_set("lines").alias("removed_lines"))
     left = F.col("n_words") - F.col("removed_words")

@@ -47,6 +47,20 @@ def test_a_notice_longer_than_the_text_beside_it_is_removed(spark):
     assert found == {i: 44 if i < 100 else 0 for i in found}
 
 
+def test_boilerplate_is_found_in_small_and_large_hosts(spark):
+    menu = "Home  About us Contact Privacy"
+    data = [(i, (f"{menu}\n" if i % 50 < 4 else "") + prose(i, 40), "large", "en", 0) for i in range(500)]
+    data += [(1000 + i, (f"{menu}\n" if i < 8 else "See also\n" if i < 13 else "") + prose(1000 + i, 40), "small", "en", 0) for i in range(50)]
+    found = {r.doc_id for r in quality.line_quality(frame(spark, data)).where("removed_words > 0").collect()}
+    assert found == {i for i in range(500) if i % 50 < 4} | set(range(1000, 1008))
+
+
+def test_long_lines_of_very_many_documents_are_removed_at_any_share(spark):
+    data = [(i, ("Home  About us Contact Privacy\nSee also\n" if i < 40 else "") + prose(i, 40), "a", "en", 0) for i in range(1000)]
+    found = quality.line_quality(frame(spark, data), quality.Limits(many=30)).where("removed_words > 0")
+    assert sorted(map(tuple, found.select("doc_id", "removed_words").collect())) == [(i, 5) for i in range(40)]
+
+
 def test_targets_stop_at_twice_the_source():
     assert mixing.source_targets({"b": 100, "a": 100, None: 100}) == {"a": 200.0, "b": 500 / 3, None: 250 / 3}
     assert mixing.source_targets({"a": 0}) == {"a": 0.0}
