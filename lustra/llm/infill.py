@@ -34,6 +34,7 @@ FORMS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 _SKIPPABLE = 0x184D2A5A
 _HEAD = struct.Struct("<II")
 _FOOT = struct.Struct("<II")
+_READER = zstandard.ZstdDecompressor()
 
 
 def code_points(data: bytes) -> int:
@@ -95,7 +96,6 @@ class FramedText:
         counts = np.frombuffer(data, "<u8", 4 * n, len(data) - _FOOT.size - 32 * n).reshape(-1, 4).astype(np.int64)
         #: Compressed bytes, bytes, lines and characters before each frame, and in all.
         self.at, self.bytes, self.lines, self.points = np.concatenate([np.zeros((1, 4), np.int64), counts]).T
-        self.reader = zstandard.ZstdDecompressor()
 
     def __len__(self) -> int:
         return int(self.bytes[-1])
@@ -106,7 +106,7 @@ class FramedText:
         return int(self.lines[-1]) + self.unfinished
 
     def frame(self, i: int) -> bytes:
-        return self.reader.decompress(self.data[self.at[i]: self.at[i + 1]])
+        return _READER.decompress(self.data[self.at[i]: self.at[i + 1]])
 
     def end_of(self, unit: int) -> tuple[int, int]:
         """Bytes and characters up to the end of the first ``unit`` lines."""
@@ -258,11 +258,13 @@ def with_digests(cuts: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             form, output = (batch.column(batch.schema.get_field_index(c)) for c in ("form", "output"))
-            texts = [(FramedText(data.as_py()), kind) for data, kind in zip(output, form.to_pylist())]
+            digests = []
+            for data, kind in zip(output, form.to_pylist()):
+                text = FramedText(data.as_py())
+                digests += _digest(text.read()), _digest(restored(text, kind))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(batch.schema.get_field_index(c)) for c in others]
-                + [pa.array([_digest(t.read()) for t, _ in texts], pa.string()),
-                   pa.array([_digest(restored(t, kind)) for t, kind in texts], pa.string())],
+                + [pa.array(digests[k::2], pa.string()) for k in range(2)],
                 names=[*others, "output_sha256", "restored_sha256"])
 
     return cuts.mapInArrow(run, frames.with_fields(cuts, others, "output_sha256 string, restored_sha256 string"))
