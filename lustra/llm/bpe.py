@@ -287,12 +287,14 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES):
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None, column: str = "text", ids: str = "ids") -> DataFrame:
-    """Replace ``column`` by ``ids array<int>``. Null texts count as empty and have no ids.
+    """Replace ``column`` by ``ids array<int>``. Null texts count as empty and have no ids. Where
+    there is a column of that name already, it stays and the new one gets underscores.
 
     ``vocabulary`` is the path of a byte-level tokenizer file; see ``vocabulary_file``.
     """
     content = docs.sparkSession.sparkContext.broadcast(vocabulary_file(vocabulary, "byte_bpe_50k.json"))
-    others = [c for c in docs.columns if c not in (column, ids)]
+    others = [c for c in docs.columns if c != column]
+    ids = frames.unused(docs, ids)
 
     def run(batches):
         own = encoder(content.value)
@@ -304,7 +306,8 @@ def encode(docs: DataFrame, vocabulary: str | None = None, column: str = "text",
                     [part.column(part.schema.get_field_index(c)) for c in others] + [pa.ListArray.from_arrays(offsets, pa.array(flat))],
                     names=[*others, ids])
 
-    return docs.select(*others, F.col(column).cast("string").alias(column)).mapInArrow(
+    text = F.col(column).cast("string").alias(column)
+    return docs.select(*(c for c, name in zip(frames.same_columns(docs), docs.columns) if name != column), text).mapInArrow(
         run, frames.with_fields(docs, others, f"`{ids}` array<int>"))
 
 

@@ -102,7 +102,7 @@ def _fingerprints(rows: DataFrame, piece_chars: int) -> DataFrame:
 
 def _stays(*more: str) -> list[F.Column]:
     """Of a group: the row that stays (longest text, then smallest id) and the group's size."""
-    best = F.min(F.struct((-F.col("points")).alias("points"), "doc_id", "row", *more))
+    best = F.min(F.struct((-F.col("points")).alias("points"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", *more))
     return [best.alias("stays"), F.count("*").alias("group_size")]
 
 
@@ -110,29 +110,29 @@ def duplicate_groups(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFra
     """One row per row of (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256 and
     ``text_key``, a hash of the text as it was.
 
-    Null texts are equal to empty ones. Of rows that repeat in id and text too, one stays. Other
-    columns are ignored.
+    Null texts are equal to empty ones. Of rows that repeat in id and text too, one stays; rows
+    without an id stay only where no equal text has one. Other columns are ignored.
     """
-    text = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = docs.select("doc_id", frames.id_key().alias("id_key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     text = text.withColumn("text_key", F.xxhash64("text"))
     rows = text.withColumn("points", F.length("text")).withColumn("row", F.monotonically_increasing_id())
     found = materialize(_fingerprints(rows, piece_chars), "fingerprints")
 
     alike = ["h1", "h2", "size"]
-    suspects = found.groupBy(*alike).agg(*_stays("text_key")).where("group_size > 1")
+    suspects = found.groupBy(*alike).agg(*_stays("id_key", "text_key")).where("group_size > 1")
     members = found.join(suspects, alike).select(
-        "doc_id", "text_key", F.col("stays.doc_id").alias("of_id"), F.col("stays.text_key").alias("of_key")).distinct()
-    pieces = text.join(members, ["doc_id", "text_key"]).withColumn(
+        "id_key", "text_key", F.col("stays.id_key").alias("of_id"), F.col("stays.text_key").alias("of_key")).distinct()
+    pieces = text.join(members, ["id_key", "text_key"]).withColumn(
         "text", F.regexp_replace("text", _WHITE, "")).select(
-        "doc_id", "text_key", "of_id", "of_key", F.posexplode(_pieces("text", piece_chars)).alias("no", "piece"))
-    kept = pieces.where((F.col("doc_id") == F.col("of_id")) & (F.col("text_key") == F.col("of_key"))).select(
+        "id_key", "text_key", "of_id", "of_key", F.posexplode(_pieces("text", piece_chars)).alias("no", "piece"))
+    kept = pieces.where((F.col("id_key") == F.col("of_id")) & (F.col("text_key") == F.col("of_key"))).select(
         "of_id", "of_key", "no", F.col("piece").alias("of_piece")).dropDuplicates(["of_id", "of_key", "no"])
-    others = pieces.where((F.col("doc_id") != F.col("of_id")) | (F.col("text_key") != F.col("of_key")))
+    others = pieces.where((F.col("id_key") != F.col("of_id")) | (F.col("text_key") != F.col("of_key")))
     unequal = others.join(kept, ["of_id", "of_key", "no"], "left").where(
-        ~F.col("piece").eqNullSafe(F.col("of_piece"))).select("doc_id", "text_key").distinct().withColumn("apart", F.lit(True))
+        ~F.col("piece").eqNullSafe(F.col("of_piece"))).select("id_key", "text_key").distinct().withColumn("apart", F.lit(True))
 
     alike = [*alike, "own"]
-    parted = found.join(unequal, ["doc_id", "text_key"], "left").withColumn("own", F.when(F.col("apart"), F.col("sha")).otherwise(""))
+    parted = found.join(unequal, ["id_key", "text_key"], "left").withColumn("own", F.when(F.col("apart"), F.col("sha")).otherwise(""))
     groups = parted.groupBy(*alike).agg(*_stays())
     return parted.join(groups, alike).select(
         "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("stays.row")).alias("kept"),
@@ -140,11 +140,10 @@ def duplicate_groups(docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFra
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, in the columns of ``docs``."""
-    key = frames.unused(docs, "_text_key")
-    keyed = docs.withColumn(key, F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    kept = duplicate_groups(docs).where("kept").select("doc_id", F.col("text_key").alias(key))
-    return keyed.join(kept, ["doc_id", key], "left_semi").dropDuplicates(["doc_id", key]).select(*docs.columns)
+    """One document of each group of equal texts, in the columns of ``docs``. Different texts stay
+    even where they share an id or have none."""
+    kept = duplicate_groups(docs).where("kept")
+    return frames.rows_named(docs, kept.select(frames.id_key().alias("id"), F.col("text_key").alias("text")))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

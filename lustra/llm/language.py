@@ -220,7 +220,9 @@ def train(labelled: DataFrame, vocabulary: str | None = None, documents: int = T
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
     languages = sorted((r.lang, r.rows) for r in sizes.collect())
     names = [lang for lang, _ in languages]
-    chosen = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.ceil(F.col("rows") / documents)) == 0)
+    # One of so many rows of each language; a join by language would meet most texts in one task.
+    steps = F.create_map(*[F.lit(x) for lang, n in languages for x in (lang, -(-n // documents))]) if languages else F.lit(None)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), steps[F.col("lang")]) == 0) if languages else rows
     words = materialize(chosen.select("lang", "text").mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(
         F.sum("n").alias("n")).repartition(TRAIN_TASKS), "language-words")
     none = np.zeros((1, len(names)))

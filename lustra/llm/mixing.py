@@ -170,7 +170,7 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     times = frames.unused(docs, "_times")
     taken = choose(sized, seed).groupBy(F.col("key").alias(key)).agg(F.ceil(F.sum("copies") / F.count("*")).cast("int").alias(times))
     joined = keyed.join(taken.where(F.col(times) > 0), key)
-    return joined.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    return joined.withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*frames.same_columns(docs))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -205,7 +205,7 @@ def without_passages(docs: DataFrame) -> DataFrame:
     _, cut = _recurring(docs)
     keyed = docs.withColumn(key, F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))))
     joined = keyed.join(cut.select(F.col("doc").alias(key), F.col("kept_text").alias(kept)), key, "left")
-    return joined.withColumn("text", F.coalesce(kept, "text")).select(*docs.columns)
+    return joined.withColumn("text", F.coalesce(kept, "text")).select(*frames.same_columns(docs))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

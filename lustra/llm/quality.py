@@ -192,7 +192,7 @@ def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     rows = keyed.select(F.col(key).alias("key"), F.col("source").alias("host"), F.col("text").cast("string").alias("text"))
     verdicts = _judged(_described(rows), limits).where("kept").select(
         F.col("key").alias(key), F.col("removed_lines").alias(gone)).dropDuplicates([key])
-    kept = keyed.join(verdicts, key).select(*docs.columns, gone)
+    kept = keyed.join(verdicts, key).select(*frames.same_columns(docs), gone)
     out = kept.mapInArrow(_without_lines, docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -86,7 +86,7 @@ def test_passages_that_recur_are_removed(spark):
 
 @pytest.mark.parametrize("step", [exact.distinct_documents, near.one_of_each_group, passages.without_passages])
 def test_filters_keep_columns_and_accept_empty_tables(spark, step):
-    extra = frame(spark).selectExpr("*", "1 AS row", "2 AS _text_key", "3 AS _doc", "4 AS component_id")
+    extra = frame(spark).selectExpr("*", "1 AS row", "2 AS _text_key", "3 AS _doc", "4 AS component_id", "5 AS `meta.url`")
     assert step(extra).columns == extra.columns
     assert step(extra).count() > 0
     assert step(spark.createDataFrame([], SCHEMA)).count() == 0
@@ -117,3 +117,10 @@ def test_pairs_are_found_among_documents_with_one_template(spark):
         data += [(2 * i, f"{template} {' '.join(own)}"), (2 * i + 1, f"{template} {' '.join(own[:45])} {prose(5000 + i, 135, 10**6)}")]
     found = near.near_duplicate_groups(spark.createDataFrame(data, "doc_id long, text string"))
     assert collected(found, "doc_id", "component_id") == [(i, i - i % 2) for i in range(600)]
+
+
+@pytest.mark.parametrize("step", [exact.distinct_documents, near.one_of_each_group])
+def test_different_texts_stay_without_ids_and_under_one_id(spark, step):
+    data = [(None, prose(1, 50)), (None, prose(2, 50)), (7, prose(3, 50)), (7, prose(4, 50)), (8, prose(2, 50)), (None, prose(1, 50)), (7, prose(3, 50))]
+    found = step(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted([(0, prose(1, 50)), (8, prose(2, 50)), (7, prose(3, 50)), (7, prose(4, 50))])

@@ -106,3 +106,10 @@ def test_empty_tables_give_empty_results(spark):
     assert bpe.round_trip(empty).count() == 0
     assert counting.redacted_counts(empty).count() == 0
     assert token_store.read_tokens(*token_store.write_tokens(empty)).count() == 0
+
+
+def test_encoding_keeps_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, "u")], "doc_id long, text string, IDS long, `meta.url` string")
+    found = bpe.encode(docs).first()
+    assert found.__fields__ == ["doc_id", "IDS", "meta.url", "ids_"]
+    assert found["IDS"] == 5 and found["ids_"] == expected_ids("byte_bpe_50k.json", ["a b"])[0]
