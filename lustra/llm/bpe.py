@@ -299,16 +299,16 @@ def encode(docs: DataFrame, vocabulary: str | None = None, column: str = "text",
     def run(batches):
         own = encoder(content.value)
         for batch in batches:
-            for part in text_slices(batch, column):
-                flat, lengths = own.encode(part.column(part.schema.get_field_index(column)))
+            for part in text_slices(batch, "text"):
+                flat, lengths = own.encode(part.columns[-1])
                 offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(part.schema.get_field_index(c)) for c in others] + [pa.ListArray.from_arrays(offsets, pa.array(flat))],
-                    names=[*others, ids])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.ListArray.from_arrays(offsets, pa.array(flat))], names=[*plain, "ids"])
 
-    text = F.col(column).cast("string").alias(column)
-    return docs.select(*(c for c, name in zip(frames.same_columns(docs), docs.columns) if name != column), text).mapInArrow(
-        run, frames.with_fields(docs, others, f"`{ids}` array<int>"))
+    # Arrow functions do not take columns with a dot in their name.
+    plain = [f"c{i}" for i in range(len(others))]
+    kept = [c.alias(p) for c, p in zip((c for c, name in zip(frames.same_columns(docs), docs.columns) if name != column), plain)]
+    rows = docs.select(*kept, F.col(column).cast("string").alias("text"))
+    return rows.mapInArrow(run, frames.with_fields(rows, plain, "ids array<int>")).toDF(*others, ids)
 
 
 def decode(tokens: DataFrame, vocabulary: str | None = None, ids: str = "ids", column: str = "text") -> DataFrame:

@@ -193,7 +193,10 @@ def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     verdicts = _judged(_described(rows), limits).where("kept").select(
         F.col("key").alias(key), F.col("removed_lines").alias(gone)).dropDuplicates([key])
     kept = keyed.join(verdicts, key).select(*frames.same_columns(docs), gone)
-    out = kept.mapInArrow(_without_lines, docs.schema)
+    # Arrow functions do not take columns with a dot in their name.
+    plain = ["text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)]
+    kept = kept.toDF(*plain, "removed_lines")
+    out = kept.mapInArrow(_without_lines, kept.drop("removed_lines").schema).toDF(*docs.columns)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out

@@ -141,7 +141,7 @@ def test_scores_of_held_out_texts(spark):
 
 
 def test_stages_run_in_order_and_keep_the_columns(spark):
-    docs = frame(spark).selectExpr("*", "1 AS row", "2 AS _row_key", "3 AS _key", "4 AS size")
+    docs = frame(spark).selectExpr("*", "1 AS row", "2 AS _row_key", "3 AS _key", "4 AS size", "5 AS `meta.url`")
     before = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, before, "")
