@@ -11,9 +11,11 @@ from lustra.operators import metrics
 from lustra.operators import questions as qs
 from lustra.operators import retail as ops
 from lustra.operators.conversations import DOCUMENT_WORDS, route_column
+from lustra.operators.ranking import best_sentences
 from lustra.plans import retail
 from lustra.plans.documents import chunks_of
-from lustra.plans.pipeline import NO_MATCH, search_questions
+from lustra.plans.pipeline import NO_MATCH
+from lustra.plans.ranking import ranked_chunks
 from lustra.session import materialize
 from lustra.sources.catalog import publish_table
 from lustra.sources.feeds import Feeds
@@ -48,17 +50,18 @@ def question_answering_batch(spark: SparkSession, folder: str) -> DataFrame:
 
     chunks = materialize(chunks_of(f.doc_files), "chunks")
     needs_docs = routed.filter(F.col("route").isin("documents", "both")).select("query")
-    hits = search_questions(spark, needs_docs, chunks, k=1).filter(F.col("rank") == 1).select("query", "chunk_id", "source_file")
-    passages = hits.join(chunks.select("chunk_id", "chunk_to_retrieve"), "chunk_id").drop("chunk_id")
+    hits = ranked_chunks(needs_docs, chunks, k=1).select("query", "chunk_id", "source_file")
+    passages = hits.join(chunks.select("chunk_id", "chunk_to_retrieve"), "chunk_id").select(
+        "query", "source_file", best_sentences("chunk_to_retrieve", "query").alias("quoted"))
 
     joined = routed.select("query", "route").join(data, "query", "left").join(passages, "query", "left")
     data_part = F.concat(F.lit("Based on the sales data, "), F.col("data_answer"), F.lit("."))
-    doc_part = F.concat(F.lit("According to the policy documents ("), F.col("source_file"), F.lit("): "), F.col("chunk_to_retrieve"))
+    doc_part = F.concat(F.lit("According to the policy documents ("), F.col("source_file"), F.lit("): "), F.col("quoted"))
     answer = (
         F.when(F.col("route") == "data", F.coalesce(data_part, F.lit(NO_FIGURES)))
         .when(F.col("route") == "documents", F.coalesce(doc_part, F.lit(NO_MATCH)))
         .when(F.col("route") == "both", F.coalesce(F.concat_ws(" ", data_part, doc_part), F.lit(NO_FIGURES)))
-        .when(F.col("route") == "time", F.concat(F.lit("Today is "), F.date_format(F.current_date(), "yyyy-MM-dd"), F.lit(".")))
+        .when(F.col("route") == "time", F.date_format(F.current_timestamp(), "'It is' HH:mm 'on' yyyy-MM-dd '('VV')'."))
         .otherwise(F.lit("I can help with sales, stock and store policy questions."))
     )
     return joined.select("query", "route", answer.alias("answer"), "source_file")
