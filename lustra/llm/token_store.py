@@ -238,7 +238,8 @@ def read_tokens(shards: DataFrame, dictionary: bytes) -> DataFrame:
                          pa.array([reader.ids(k).tobytes() for k in range(i, j)], pa.binary())],
                         names=["doc_id", "start", "n_tokens", "ids"])
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # One task a shard: adaptive execution would merge so small a table into a single one.
+    return placed.repartition(max(1, shards.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lustra.llm import bpe, counting, token_store
@@ -113,3 +114,10 @@ def test_encoding_keeps_columns_with_clashing_names(spark):
     found = bpe.encode(docs).first()
     assert found.__fields__ == ["doc_id", "IDS", "meta.url", "ids_"]
     assert found["IDS"] == 5 and found["ids_"] == expected_ids("byte_bpe_50k.json", ["a b"])[0]
+
+
+def test_shards_are_read_by_many_tasks(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "repeat('some words ', 30) AS text")
+    shards, dictionary = token_store.write_tokens(docs)
+    many = spark.createDataFrame([(0, i, r.path, r.n_tokens) for r in shards.limit(1).collect() for i in range(12)], shards.schema)
+    assert token_store.read_tokens(many, dictionary).select(F.spark_partition_id()).distinct().count() > 6
