@@ -7,8 +7,11 @@ so scoring a whole log is one projection; a custom judge can be added as a panda
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,3 +174,51 @@ def retrieval_evaluation(runs: DataFrame, passages: DataFrame) -> DataFrame:
         F.expr("array_min(transform(filter(_found, p -> exists(expected_facts, f -> contains(p.text, lower(f)))), p -> p.rank))")
         .cast("int").alias("first_rank"),
     )
+
+
+def score_values(runs: DataFrame) -> DataFrame:
+    """(app_version, scorer, value) for every score that is not NULL; true is 1, false 0."""
+    scores = {
+        "latency_pass": latency_columns()["latency_pass"], "facts_score": facts_columns()["facts_score"],
+        "citation_pass": citation_columns()["citation_pass"], "relevance": relevance_columns()["relevance"],
+        "safety_pass": safety_columns()["safety_pass"],
+    }
+    each = F.array(*[F.struct(F.lit(name).alias("scorer"), value.cast("double").alias("value")) for name, value in scores.items()])
+    return distinct_runs(runs).select("app_version", F.inline(each)).where("value IS NOT NULL")
+
+
+def compare_versions(values: DataFrame, resamples: int = 2000, seed: int = 0) -> DataFrame:
+    """Mean difference of every two versions per scorer, with a 95% bootstrap interval.
+
+    ``values`` has app_version, scorer and value. In each resample every value counts a random
+    number of times, Poisson with mean 1. Equal values are counted first: n of them together count
+    Poisson with mean n times, so a resample costs one draw per distinct value, not per run.
+    Versions with fewer than two scores are left out.
+    """
+    counted = values.groupBy("scorer", "app_version", "value").agg(F.count("*").alias("n"))
+    versions = counted.groupBy("scorer", "app_version").agg(
+        F.sum("n").alias("scores"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")).where("scores > 1")
+
+    def draw(batches):
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                key = f"{seed}:{row.scorer}:{row.app_version}:{row.value!r}".encode()
+                own = np.random.default_rng(int.from_bytes(hashlib.sha256(key).digest()[:8], "big"))
+                times = own.poisson(row.n, resamples)
+                yield pd.DataFrame({"scorer": row.scorer, "app_version": row.app_version, "no": np.arange(resamples),
+                                    "total": times * row.value, "times": times})
+
+    drawn = counted.mapInPandas(draw, "scorer string, app_version string, no int, total double, times long")
+    means = drawn.groupBy("scorer", "app_version", "no").agg((F.sum("total") / F.nullif(F.sum("times"), F.lit(0))).alias("mean"))
+
+    def side(rows, name):
+        return rows.select("scorer", *[F.col(c).alias("no") for c in rows.columns if c == "no"],
+                           F.col("app_version").alias(f"version_{name}"), F.col("mean").alias(f"mean_{name}"))
+
+    later = F.col("version_a") < F.col("version_b")
+    spread = side(means, "a").join(side(means, "b"), ["scorer", "no"]).where(later).groupBy("scorer", "version_a", "version_b").agg(
+        F.percentile(F.col("mean_b") - F.col("mean_a"), F.array(F.lit(0.025), F.lit(0.975))).alias("ends"))
+    pairs = side(versions, "a").join(side(versions, "b"), "scorer").where(later)
+    return pairs.join(spread, ["scorer", "version_a", "version_b"]).select(
+        "scorer", "version_a", "version_b", "mean_a", "mean_b", (F.col("mean_b") - F.col("mean_a")).alias("difference"),
+        F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high"))

@@ -228,6 +228,11 @@ def evaluation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ev.evaluation_summary(Feeds(spark, folder).answer_runs)
 
 
+def version_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the scores of every two versions of the assistant differ by more than chance."""
+    return ev.compare_versions(ev.score_values(Feeds(spark, folder).answer_runs))
+
+
 _HANDOFFS = f"""
 WITH {_ITEMS}, {_OBJECTS},
 i AS (SELECT conv_id, turn, logged_at, json_extract_string(item, '$.type') AS type, json_extract_string(item, '$.role') AS role,

@@ -34,7 +34,11 @@ def _quote(text: str) -> str:
 
 
 def _ident(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.split("."))
+    return ".".join(_quoted(part) for part in name.split("."))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def publish_table(
@@ -47,8 +51,9 @@ def publish_table(
 ) -> DataFrame:
     """Write ``df`` as table ``name`` (``namespace.table``), replacing any earlier version.
 
-    The namespace is created if absent. The rows go to a fresh version folder; the catalog entry
-    is replaced afterwards, with the table comment and one comment per column.
+    The namespace is created if absent. The rows go to a fresh version folder and get a catalog
+    entry of their own, with the table comment and one comment per column, which then takes the
+    name. Whatever fails, the earlier version stays readable.
     Returns the table as read back from the catalog.
     """
     if "." not in name:
@@ -64,14 +69,26 @@ def publish_table(
     # The catalog entry is made anew, so columns and comments of an earlier version do not stay;
     # the rows of that version are external to the catalog and remain where they are.
     cols = ", ".join(
-        f"`{f.name}` {f.dataType.simpleString()}"
+        f"{_quoted(f.name)} {f.dataType.simpleString()}"
         + (f" COMMENT {_quote(column_comments[f.name])}" if f.name in column_comments else "")
         for f in df.schema.fields
     )
-    spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
-    spark.sql(f"CREATE TABLE {_ident(name)} ({cols}) USING parquet LOCATION {_quote(version)}")
+    mark = uuid.uuid4().hex
+    fresh, earlier = (_ident(f"{namespace}.{table}_{kind}_{mark}") for kind in ("new", "old"))
+    spark.sql(f"CREATE TABLE {fresh} ({cols}) USING parquet LOCATION {_quote(version)}")
     if comment is not None:
-        spark.sql(f"COMMENT ON TABLE {_ident(name)} IS {_quote(comment)}")
+        spark.sql(f"COMMENT ON TABLE {fresh} IS {_quote(comment)}")
+    replaced = spark.catalog.tableExists(name)
+    if replaced:
+        spark.sql(f"ALTER TABLE {_ident(name)} RENAME TO {earlier}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {_ident(name)}")
+    except Exception:
+        if replaced:
+            spark.sql(f"ALTER TABLE {earlier} RENAME TO {_ident(name)}")
+        raise
+    if replaced:
+        spark.sql(f"DROP TABLE {earlier}")
     return spark.table(name)
 
 

@@ -68,3 +68,22 @@ def test_file_sources_keep_empty_files_and_bytes(spark, tmp_path):
     assert got == {"/a/one.txt": ("one.txt", b"hello \xff"), "/a/b/empty.txt": ("empty.txt", b"")}
     man = {r.path: (r.size_bytes, r.file_count) for r in files.file_manifest(spark, str(root)).collect()}
     assert man == {"/a/one.txt": (7, 4), "/a/b/empty.txt": (0, 4), "/a/b/two.md": (5, 4), "/a/b/Upper.TXT": (1, 4)}
+
+
+@pytest.mark.parametrize("step", ["CREATE TABLE", "_new_"])
+def test_a_failed_replacement_leaves_the_earlier_table(spark, monkeypatch, step):
+    publish_table(spark, spark.range(3), "lustra_test.kept", "first")
+    real = type(spark).sql
+
+    def failing(self, text, *args, **kwargs):
+        if step in text and (step == "CREATE TABLE" or text.startswith("ALTER TABLE")):
+            raise RuntimeError("made to fail")
+        return real(self, text, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "sql", failing)
+        with pytest.raises(RuntimeError, match="made to fail"):
+            publish_table(spark, spark.range(9), "lustra_test.kept", "second")
+    assert spark.table("lustra_test.kept").count() == 3
+    after = publish_table(spark, spark.range(5).withColumn("a`b.c", F.lit(1)), "lustra_test.kept", "third")
+    assert after.count() == 5 and after.columns == ["id", "a`b.c"] and table_comments(spark, "lustra_test.kept")[0] == "third"
