@@ -69,19 +69,19 @@ def question_answering_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 # The benchmark questions with the report that answers each, its group columns and its figure.
 BENCHMARK = [
-    ("What are the top 10 best-selling products by revenue?", retail.top_products, retail.TOP_PRODUCTS_SQL, ["product_id"], "total_revenue"),
-    ("Which store has the highest average order value?", retail.top_store_by_aov, retail.TOP_STORE_BY_AOV_SQL, ["store_id"], "avg_order_value"),
-    ("How does spending differ between loyalty tiers?", retail.spend_by_tier, retail.SPEND_BY_TIER_SQL, ["loyalty_tier"], "revenue_per_buyer"),
-    ("What percentage of sales is organic?", retail.organic_share, retail.ORGANIC_SHARE_SQL, [], "organic_pct"),
-    ("Which categories are most popular online and in stores?", retail.category_by_channel, retail.CATEGORY_BY_CHANNEL_SQL,
+    ("Rank our ten biggest earners among all products.", retail.top_products, retail.TOP_PRODUCTS_SQL, ["product_id"], "total_revenue"),
+    ("At which shop do customers pay most per purchase?", retail.top_store_by_aov, retail.TOP_STORE_BY_AOV_SQL, ["store_id"], "avg_order_value"),
+    ("What does a buyer bring in at each membership level?", retail.spend_by_tier, retail.SPEND_BY_TIER_SQL, ["loyalty_tier"], "revenue_per_buyer"),
+    ("How much of our turnover comes from organic goods, in percent?", retail.organic_share, retail.ORGANIC_SHARE_SQL, [], "organic_pct"),
+    ("What do people buy on the web, and what in the shops, by type of product?", retail.category_by_channel, retail.CATEGORY_BY_CHANNEL_SQL,
      ["channel", "category"], "units"),
-    ("Which stores need the most reorders?", retail.stores_by_reorders, retail.STORES_BY_REORDERS_SQL, ["store_id"], "reorder_count"),
-    ("What was the monthly revenue in 2024?", retail.monthly_revenue_for_year, retail.MONTHLY_REVENUE_FOR_YEAR_SQL,
+    ("Where are the shelves most in need of new stock?", retail.stores_by_reorders, retail.STORES_BY_REORDERS_SQL, ["store_id"], "reorder_count"),
+    ("How did turnover move from month to month in 2024?", retail.monthly_revenue_for_year, retail.MONTHLY_REVENUE_FOR_YEAR_SQL,
      ["order_month"], "monthly_revenue"),
-    ("Which brands are rated highest?", retail.top_rated_brands, retail.TOP_RATED_BRANDS_SQL, ["brand"], "avg_rating"),
-    ("What is the average basket size by channel and loyalty tier?", retail.basket_size, retail.BASKET_SIZE_SQL,
+    ("Whose products do customers score best?", retail.top_rated_brands, retail.TOP_RATED_BRANDS_SQL, ["brand"], "avg_rating"),
+    ("How many items go into one order, for each channel and membership level?", retail.basket_size, retail.BASKET_SIZE_SQL,
      ["channel", "loyalty_tier"], "avg_units"),
-    ("Which states bring in the most revenue?", retail.revenue_by_state, retail.REVENUE_BY_STATE_SQL, ["state"], "revenue"),
+    ("Where do the buyers live who spend most in total, by state?", retail.revenue_by_state, retail.REVENUE_BY_STATE_SQL, ["state"], "revenue"),
 ]
 
 
