@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lustra.functions.text import is_blank, strip, tokens
+from lustra.operators.running import last_seen
 
 NO_FINAL_ANSWER = "No final answer."
 NO_TOOL_TEXT = "The data tool returned no text."
@@ -204,3 +205,33 @@ def handoff_trace(items: DataFrame) -> DataFrame:
                 F.col("logged_at").alias("called_at"), F.col("_returned.logged_at").alias("returned_at"))
         .withColumn("wait_seconds", F.expr("timestampdiff(MICROSECOND, called_at, returned_at) / 1e6"))
     )
+
+
+def question_log(items: DataFrame, span: int = TURNS_PER_BLOCK) -> DataFrame:
+    """One row per user item: its text, the last answer before the next user item, the seconds until
+    then and the specialists called meanwhile.
+
+    An item's text is its content, or the texts of its parts one per line, without outer white space;
+    an empty one is NULL.
+    """
+    parts = F.expr(
+        "array_join(filter(transform(try_variant_get(_v, '$.content', 'array<variant>'), "
+        "p -> try_variant_get(p, '$.text', 'string')), t -> t IS NOT NULL), '\n')"
+    )
+    text = F.nullif(strip(F.when(_content_kind().startswith("ARRAY"), parts).otherwise(_content_string())), F.lit(""))
+    read = parse_items(items).filter("_is_object").select(
+        "conv_id", "turn", "logged_at", _field("role").alias("role"), text.alias("text"),
+        F.when(_field("type") == "function_call", _field("name")).alias("specialist"),
+    ).withColumn("asked", F.when(F.col("role") == "user", F.col("turn")))
+    answer = F.when((F.col("role") == "assistant") & F.col("text").isNotNull(), F.col("turn"))
+    question = F.when(F.col("role") == "user", F.col("turn"))
+    per_question = last_seen(read, ["conv_id"], "turn", ["asked"], span).filter("asked IS NOT NULL").groupBy("conv_id", "asked").agg(
+        F.max_by(F.struct("text", "logged_at"), question).alias("q"),
+        F.max_by(F.struct("text", "logged_at"), answer).alias("a"),
+        F.sort_array(F.collect_list(F.when(F.col("specialist").isNotNull(), F.struct("turn", "specialist")))).alias("calls"),
+    )
+    return per_question.select(
+        "conv_id", F.col("asked").alias("turn"), F.col("q.text").alias("question"), F.col("q.logged_at").alias("asked_at"),
+        F.col("a.text").alias("answer"), F.col("a.logged_at").alias("_answered_at"), F.col("calls.specialist").alias("specialists"),
+    ).withColumn("answer_seconds", F.expr("timestampdiff(MICROSECOND, asked_at, _answered_at) / 1e6")).select(
+        "conv_id", "turn", "question", "asked_at", "answer", "answer_seconds", "specialists")

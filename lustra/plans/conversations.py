@@ -9,6 +9,7 @@ from lustra.operators import conversations as conv
 from lustra.operators import evaluate as ev
 from lustra.plans.sql_parts import strip_sql
 from lustra.session import fresh_folder
+from lustra.sources.catalog import publish_table
 from lustra.sources.feeds import Feeds
 
 _ITEMS = "items AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, item FROM chat_items)"
@@ -255,3 +256,33 @@ FROM ({_HANDOFFS})
 def handoff_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Every hand-off of the assistant to a specialist, with its question and waiting time."""
     return conv.handoff_trace(Feeds(spark, folder).chat_items)
+
+
+QUESTION_LOG_SQL = f"""
+WITH {_ITEMS}, {_OBJECTS},
+i AS (SELECT conv_id, turn, logged_at, json_extract_string(item, '$.type') AS type, json_extract_string(item, '$.role') AS role,
+    json_extract_string(item, '$.name') AS tool,
+    nullif({strip_sql("""CASE json_type(item, '$.content') WHEN 'VARCHAR' THEN json_extract_string(item, '$.content')
+        WHEN 'ARRAY' THEN array_to_string(list_filter(list_transform(json_extract(item, '$.content[*]'),
+            lambda p: json_extract_string(p, '$.text')), lambda t: t IS NOT NULL), chr(10)) END""")}, '') AS text
+    FROM objects JOIN (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, logged_at FROM chat_items) USING (conv_id, turn)),
+q AS (SELECT *, lead(turn) OVER (PARTITION BY conv_id ORDER BY turn) AS next FROM i WHERE role = 'user'),
+a AS (SELECT q.conv_id, q.turn, q.text AS question, q.logged_at AS asked_at,
+    arg_max(i.text, i.turn) FILTER (WHERE i.role = 'assistant' AND i.text IS NOT NULL) AS answer,
+    arg_max(i.logged_at, i.turn) FILTER (WHERE i.role = 'assistant' AND i.text IS NOT NULL) AS answered_at,
+    coalesce(list(i.tool ORDER BY i.turn) FILTER (WHERE i.type = 'function_call' AND i.tool IS NOT NULL), []) AS specialists
+    FROM q LEFT JOIN i ON i.conv_id = q.conv_id AND i.turn > q.turn AND (q.next IS NULL OR i.turn < q.next) GROUP BY ALL)
+SELECT conv_id, turn, question, asked_at, answer, date_diff('microsecond', asked_at, answered_at) / 1e6 AS answer_seconds, specialists
+FROM a
+"""
+
+
+def question_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question asked, with its answer, the specialists called and the time taken; published as
+    ``lustra_conversations.questions``, from which evaluations start."""
+    log = conv.question_log(Feeds(spark, folder).chat_items)
+    return publish_table(spark, log, "lustra_conversations.questions", "One row per question asked of the assistant", {
+        "conv_id": "Conversation", "turn": "Turn of the question", "question": "What was asked", "asked_at": "When it was asked",
+        "answer": "Last answer before the next question; NULL if none", "answer_seconds": "Seconds from the question to that answer",
+        "specialists": "Specialists called, in order",
+    })
