@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lustra.operators import shopping
+from lustra.operators import periods, shopping
 from lustra.plans.sql_parts import SALES
 from lustra.sources.catalog import publish_table
 from lustra.sources.feeds import Feeds
@@ -74,3 +74,18 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.abs(F.col("forecast_units") - F.col("actual_units"))).alias("absolute_error"), F.sum("actual_units").alias("units"))
     publish_table(spark, error, "lustra_demand.forecast_error", "Absolute forecast error in units per month")
     return out
+
+
+def buyers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers bought in any run of months and what their orders were typically worth.
+
+    The monthly summaries are published as ``lustra_orders.monthly_summary``; every period is answered
+    from them, without reading the orders again.
+    """
+    f = Feeds(spark, folder)
+    stored = publish_table(spark, periods.monthly_summaries(f.purchases, f.purchase_lines), "lustra_orders.monthly_summary",
+                           "Orders per month, with sketches that merge over months", {
+        "month": "First day of the month", "orders": "Orders with lines", "buyers": "HyperLogLog sketch of the customers",
+        "order_values": "KLL sketch of the order values in dollars",
+    })
+    return periods.periods(stored)
