@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lustra.sources.feeds import SCHEMAS
@@ -116,3 +117,46 @@ def test_versioned_table_reads_newest_committed_version(spark, tmp_path):
     table.publish(spark.range(5), 1)
     assert table.read().count() == 5
     assert table.read().agg(F.max("id")).collect()[0][0] == 4
+
+
+def test_live_revenue_moves_corrected_orders_and_survives_lost_batches(spark, tmp_path):
+    day = dt.timedelta(days=1)
+
+    def order(oid, customer, pay, at):
+        return (oid, customer, "online", None, dt.date(2024, 5, 1), pay, 1.0, 0.0, at)
+
+    def member(customer, tier, at):
+        return (customer, "A", "B", None, tier, "online", None, "C", "S", dt.date(2024, 1, 1), at)
+
+    # Made-up feeds: lines land before their order, order 1 changes hands, and member 7 rises and falls behind.
+    feeds = [
+        ("purchase_lines", [(11, 1, 5, 2, 10.0, 0.0, T0), (11, 1, 5, 2, 10.0, 0.0, T0), (21, 2, 5, 1, None, 0.0, T0), (91, 9, 5, 1, 1.0, 0.0, T0)]),
+        ("purchases", [order(1, 7, "Cash", T0), order(2, 7, None, T0)]),
+        ("shoppers", [member(7, "Silver", T0 + day), member(7, "Bronze", T0)]),
+        ("purchases", [order(1, 8, "Card", T0 + day), order(3, 8, "Cash", T0)]),
+        ("shoppers", [member(7, "Gold", T0 + 2 * day), member(8, None, T0)]),
+        ("purchase_lines", [(12, 1, 5, 1, 5.0, 0.0, T0 + day), (21, 2, 5, 1, None, 0.0, T0)]),
+    ]
+    after = [
+        [], [("Cash", None, 1, 20.0), (None, None, 1, 0.0)], [("Cash", "Silver", 1, 20.0), (None, "Silver", 1, 0.0)],
+        [("Card", None, 1, 20.0), (None, "Silver", 1, 0.0)], [("Card", None, 1, 20.0), (None, "Gold", 1, 0.0)],
+        [("Card", None, 1, 25.0), (None, "Gold", 1, 0.0)],
+    ]
+    landing, state = {name: str(tmp_path / name) for name in ("purchases", "purchase_lines", "shoppers")}, str(tmp_path / "state")
+    for name in landing:
+        _land(spark, landing[name], name, [[]])
+    append = common.KeyedLog.append
+    for (name, rows), expected in zip(feeds, after):
+        _land(spark, landing[name], name, [rows])
+
+        def lost(log, changes, batch_id):
+            if log.base.endswith("booked"):
+                raise RuntimeError("lost before the batch was done")
+            append(log, changes, batch_id)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(common.KeyedLog, "append", lost)
+            with pytest.raises(Exception, match="lost before"):
+                retail_streams.live_revenue(spark, *landing.values(), state)
+        got = retail_streams.live_revenue(spark, *landing.values(), state).drop("order_month").collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
