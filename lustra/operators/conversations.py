@@ -174,7 +174,23 @@ TURNS_PER_BLOCK = 10_000
 
 
 def handoff_trace(items: DataFrame) -> DataFrame:
-    """Every hand-off to a specialist: the question before it, the tool, and how long it took.
+    """Every hand-off to a specialist: the question before it, the tool, and how long it took."""
+    return handoffs(items).drop("call_id")
+
+
+def tool_outputs(items: DataFrame) -> DataFrame:
+    """What specialists returned: ``conv_id, call_id, turn, logged_at`` of every output item."""
+    outputs = parse_items(items).filter(F.col("_is_object") & (_field("type") == "function_call_output"))
+    return outputs.select("conv_id", _field("call_id").alias("call_id"), "turn", "logged_at")
+
+
+def user_items(items: DataFrame) -> DataFrame:
+    """The items in which a user speaks, as they are."""
+    return parse_items(items).filter(F.col("_is_object") & (_field("role") == "user")).select(*items.columns)
+
+
+def handoffs(items: DataFrame) -> DataFrame:
+    """``handoff_trace`` with the ``call_id`` of each hand-off.
 
     The question is the nearest earlier user item (NULL when its content is not a text), the return
     is the first later output with the same call id. A long conversation is scanned in blocks of
@@ -201,7 +217,7 @@ def handoff_trace(items: DataFrame) -> DataFrame:
     return (
         calls.withColumn("_returned", F.last(output, ignorenulls=True).over(later))
         .filter(F.col("type") == "function_call")
-        .select("conv_id", "turn", "tool", F.coalesce("_asked", "_carried")["text"].alias("question"),
+        .select("conv_id", "turn", "call_id", "tool", F.coalesce("_asked", "_carried")["text"].alias("question"),
                 F.col("logged_at").alias("called_at"), F.col("_returned.logged_at").alias("returned_at"))
         .withColumn("wait_seconds", F.expr("timestampdiff(MICROSECOND, called_at, returned_at) / 1e6"))
     )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.functions.text import is_blank, strip
-from lustra.operators.conversations import NO_FINAL_ANSWER, normalize_history
+from lustra.operators.conversations import NO_FINAL_ANSWER, handoffs, normalize_history, tool_outputs, user_items
+from lustra.operators.current import latest
 from lustra.operators.evaluate import LATENCY_LIMIT_MS
+from lustra.session import materialize
 from lustra.streaming.common import BATCH_FILES, KeyedLog, VersionedTable, feed_stream, run_available
 
 
@@ -64,3 +66,51 @@ def latency_pass_rate_daily(
 
     run_available(daily, f"{state}/_checkpoints/latency_daily", publish, output_mode="complete")
     return out.read()
+
+
+LIMIT_SECONDS = 15
+
+
+def overdue_handoffs(
+    spark: SparkSession, landing: str, state: str, limit_seconds: int = LIMIT_SECONDS,
+    max_files_per_trigger: int | None = BATCH_FILES,
+) -> DataFrame:
+    """Every hand-off to a specialist without a result within ``limit_seconds``, reported as soon as the
+    log is that far; items land in the order they were logged.
+
+    Between micro-batches two things are kept: the calls still ``waiting``, which are those of the last
+    ``limit_seconds``, and each conversation's last question. The batch is done once the questions have
+    it. Until then a repeat starts from the calls that waited before it and reports the same again.
+    """
+    items = feed_stream(spark, landing, "chat_items", max_files_per_trigger).dropDuplicates(["conv_id", "turn"])
+    asked = KeyedLog(spark, f"{state}/asked", key=["conv_id"], order=["turn"])
+    overdue = KeyedLog(spark, f"{state}/overdue", key=["conv_id", "turn"], order=[])
+    waiting = VersionedTable(spark, f"{state}/waiting")
+    clock = VersionedTable(spark, f"{state}/clock")
+    call = ["conv_id", "turn", "call_id", "tool", "question", "called_at"]
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        if asked.covers(batch_id):
+            return
+        batch = materialize(batch, "handoffs")
+        earlier = asked.read((batch, ["conv_id"]))
+        calls = handoffs(batch if earlier is None else batch.unionByName(earlier)).select(*call, "returned_at")
+        open_calls = waiting.read(before=batch_id)
+        if open_calls is not None:
+            outputs = tool_outputs(batch).withColumnsRenamed({"turn": "_turn", "logged_at": "_at"})
+            returned = open_calls.join(outputs, ["conv_id", "call_id"]).filter("_turn > turn").groupBy("conv_id", "turn").agg(
+                F.min_by("_at", "_turn").alias("returned_at"))
+            calls = calls.unionByName(open_calls.join(returned, ["conv_id", "turn"], "left"))
+
+        times = batch.select(F.col("logged_at").alias("now"))
+        before = clock.read(before=batch_id)
+        clock.publish((times if before is None else times.union(before)).agg(F.max("now").alias("now")), batch_id)
+        now = F.lit(clock.read().first().now).cast("timestamp_ntz")
+        waited = F.timestamp_diff("MICROSECOND", F.col("called_at"), F.coalesce("returned_at", now))
+        judged = materialize(calls.withColumn("_late", waited > limit_seconds * 1_000_000), "handoffs")
+        waiting.publish(judged.filter("NOT _late AND returned_at IS NULL").select(*call), batch_id)
+        overdue.append(judged.filter("_late").select("conv_id", "turn", "tool", "question", "called_at"), batch_id)
+        asked.append(latest(user_items(batch), ["conv_id"], "turn"), batch_id)
+
+    run_available(items, f"{state}/_checkpoints/overdue", report, output_mode="append")
+    return overdue.read()

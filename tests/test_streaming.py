@@ -1,6 +1,7 @@
 """Streaming jobs on small landing folders built by the tests."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +161,40 @@ def test_live_revenue_moves_corrected_orders_and_survives_lost_batches(spark, tm
                 retail_streams.live_revenue(spark, *landing.values(), state)
         got = retail_streams.live_revenue(spark, *landing.values(), state).drop("order_month").collect()
         assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_overdue_handoffs_are_reported_before_their_result(spark, tmp_path):
+    def item(conv, turn, seconds, **fields):
+        return (conv, turn, json.dumps(fields), T0 + dt.timedelta(seconds=seconds))
+
+    def call(conv, turn, seconds, name):
+        return item(conv, turn, seconds, type="function_call", name="search", call_id=name)
+
+    def output(conv, turn, seconds, name):
+        return item(conv, turn, seconds, type="function_call_output", call_id=name)
+
+    # Made-up conversations: a is late, b takes exactly the limit, c is fast and d never returns.
+    batches = [
+        [item(1, 0, 0, role="user", content="Open today?"), call(1, 1, 1, "a"), item(2, 0, 1, role="user", content="Refunds?")],
+        [call(2, 1, 10, "b"), item(1, 2, 16, role="user", content="Hello?"), call(1, 1, 1, "a")],
+        [call(3, 0, 17, "c"), output(3, 1, 18, "c"), call(1, 3, 18, "d")],
+        [output(2, 2, 25, "b"), output(1, 4, 26, "a")],
+        [output(3, 2, 33.000001, "x")],
+    ]
+    reported = [[], [], [(1, 1, "Open today?")], [(1, 1, "Open today?")], [(1, 1, "Open today?"), (1, 3, "Hello?")]]
+    landing, state = str(tmp_path / "items"), str(tmp_path / "state")
+    append = common.KeyedLog.append
+    for rows, expected in zip(batches, reported):
+        _land(spark, landing, "chat_items", [rows])
+
+        def lost(log, changes, batch_id):
+            if log.base.endswith("asked"):
+                raise RuntimeError("lost before the batch was done")
+            append(log, changes, batch_id)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(common.KeyedLog, "append", lost)
+            with pytest.raises(Exception, match="lost before"):
+                conv_streams.overdue_handoffs(spark, landing, state)
+        got = conv_streams.overdue_handoffs(spark, landing, state).select("conv_id", "turn", "question").collect()
+        assert sorted(map(tuple, got)) == expected
