@@ -53,10 +53,11 @@ def in_store_orders(purchases: DataFrame) -> DataFrame:
     return current_purchases_clean(purchases).filter(F.col("channel") == IN_STORE)
 
 
-def sold_lines(lines: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Current lines of current orders, with order attributes and the exact revenue ``rev``."""
+def sold_lines(lines: DataFrame, purchases: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Current lines of current orders, with order attributes (and ``more`` of them) and the exact
+    revenue ``rev``."""
     orders = current_purchases_clean(purchases).select(
-        "order_id", "customer_id", "store_id", "order_date", "payment_method", "channel"
+        "order_id", "customer_id", "store_id", "order_date", "payment_method", "channel", *more
     )
     return with_revenue(current_lines(lines), "rev").join(orders, "order_id")
 
@@ -72,8 +73,10 @@ def order_revenue(lines: DataFrame, purchases: DataFrame) -> DataFrame:
     return per_order.join(orders, "order_id")
 
 
-def sales_enriched(lines, purchases, products, shoppers, stores) -> DataFrame:
-    """The wide sales view: each sold line with order, product, shopper and store attributes."""
+def sales_enriched(lines, purchases, products, shoppers, stores, order_columns: tuple[str, ...] = (),
+                   store_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The wide sales view: each sold line with order, product, shopper and store attributes, and with
+    further columns of orders and stores if asked."""
     prods = products.select(
         "product_id", "product_name", "category", "is_organic", strip("brand").alias("brand")
     )
@@ -81,9 +84,9 @@ def sales_enriched(lines, purchases, products, shoppers, stores) -> DataFrame:
         "customer_id", "loyalty_tier", F.col("state").alias("customer_state")
     )
     sto = stores.select(
-        "store_id", "store_name", "store_type", F.col("state").alias("store_state")
+        "store_id", "store_name", "store_type", F.col("state").alias("store_state"), *store_columns
     )
-    sold = sold_lines(lines, purchases).join(prods, "product_id")
+    sold = sold_lines(lines, purchases, order_columns).join(prods, "product_id")
     return (
         sold.join(shop, "customer_id", "left")
         .join(sto, "store_id", "left")
@@ -93,13 +96,15 @@ def sales_enriched(lines, purchases, products, shoppers, stores) -> DataFrame:
             "customer_id", "store_id", "order_date", "payment_method", "channel",
             "product_name", "category", "is_organic", "brand",
             "loyalty_tier", "customer_state", "store_name", "store_type", "store_state",
+            *order_columns, *store_columns,
         )
     )
 
 
-def inventory_enriched(stock, stores, products) -> DataFrame:
-    """The wide stock view: each current stock row with store and product attributes."""
-    sto = stores.select("store_id", "store_name", "store_type", F.col("state").alias("store_state"))
+def inventory_enriched(stock, stores, products, store_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The wide stock view: each current stock row with store and product attributes, and with further
+    columns of stores if asked."""
+    sto = stores.select("store_id", "store_name", "store_type", F.col("state").alias("store_state"), *store_columns)
     prods = products.select("product_id", "product_name", "category")
     return (
         current_stock(stock)
@@ -107,7 +112,7 @@ def inventory_enriched(stock, stores, products) -> DataFrame:
         .join(prods, "product_id")
         .select(
             "store_id", "product_id", "store_name", "store_type", "store_state", "product_name",
-            "category", "quantity_on_hand", "reorder_point", "needs_reorder", "last_restocked_date",
+            "category", "quantity_on_hand", "reorder_point", "needs_reorder", "last_restocked_date", *store_columns,
         )
     )
 

@@ -12,6 +12,7 @@ from lustra.operators import questions as qs
 from lustra.operators import retail as ops
 from lustra.operators.conversations import DOCUMENT_WORDS, route_column
 from lustra.operators.ranking import best_sentences
+from lustra.operators.retail import IN_STORE
 from lustra.plans import retail
 from lustra.plans.documents import chunks_of
 from lustra.plans.pipeline import NO_MATCH
@@ -21,12 +22,32 @@ from lustra.sources.catalog import publish_table
 from lustra.sources.feeds import Feeds
 
 
+# Requests as a buyer or store manager words them.
+REQUESTS = {
+    "Sales by category and channel": metrics.MetricRequest(["net revenue", "units sold", "order count"], ["category", "channel"]),
+    "What baskets cost by payment method": metrics.MetricRequest(["order total", "average order value"], ["payment_method"]),
+    "Do larger shops sell more": metrics.MetricRequest(["sales", "buyers"], ["store size"], {"channel": IN_STORE}),
+    "Stock by shop format and category": metrics.MetricRequest(["stock level", "reorders"], ["store_type", "category"], view="stock"),
+}
+
+
 def metric_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Net revenue, units and orders per category and channel, the largest first."""
+    """The figures behind every request, one row for each group and measure."""
     f = Feeds(spark, folder)
-    view = ops.sales_enriched(f.purchase_lines, f.purchases, f.products, f.shoppers, f.stores)
-    request = metrics.MetricRequest(measures=["net revenue", "units sold", "order count"], by=["category", "channel"])
-    return metrics.metric_query(view, request)
+    sales = [r for r in REQUESTS.values() if r.view == "sales"]
+    needed = {"order_id", "customer_id", "quantity", "revenue", "total_amount"} | {metrics.column(c) for r in sales for c in [*r.by, *r.filters]}
+    views = {
+        "sales": materialize(metrics.sales_view(f.purchase_lines, f.purchases, f.products, f.shoppers, f.stores).select(*sorted(needed)), "metrics"),
+        "stock": metrics.stock_view(f.stock_levels, f.stores, f.products),
+    }
+
+    def figures(text, request):
+        found = metrics.metric_query(views[request.view], request)
+        groups = [F.col(metrics.column(c)).cast("string") for c in request.by]
+        measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(metrics.resolve(m)).cast("double").alias("value")) for m in request.measures])
+        return found.select(F.lit(text).alias("request"), F.array(*groups).alias("groups"), F.inline(measures))
+
+    return reduce(DataFrame.unionByName, [figures(text, request) for text, request in REQUESTS.items()])
 
 
 NO_FIGURES = "I have no figures for that question."

@@ -122,3 +122,36 @@ def test_range_filters_include_the_low_end_only(spark):
 
 def test_column_synonyms():
     assert [metrics.column(c) for c in ("Order total", "store size", "category")] == ["total_amount", "square_footage", "category"]
+
+def test_every_synonym_works_in_a_request(spark, sf001):
+    f = Feeds(spark, sf001)
+    sales = metrics.sales_view(f.purchase_lines, f.purchases, f.products, f.shoppers, f.stores).cache()
+    stock = metrics.stock_view(f.stock_levels, f.stores, f.products).cache()
+    for name in metrics.SYNONYMS:
+        view = "stock" if metrics.resolve(name) in metrics.STOCK_MEASURES else "sales"
+        request = metrics.MetricRequest([name], ["store size"], {"store size": (1, 10**9)}, view=view)
+        assert metrics.metric_query(stock if view == "stock" else sales, request).count() > 1
+    for name, column in metrics.COLUMN_SYNONYMS.items():
+        view = "sales" if column in sales.columns else "stock"
+        request = metrics.MetricRequest(["lines" if view == "sales" else "skus"], [name], {name: (0, 10**9)}, view=view)
+        assert metrics.metric_query(stock if view == "stock" else sales, request).count() > 1
+
+
+def test_an_order_total_counts_once_per_order(spark):
+    view = spark.createDataFrame(
+        [(1, "a", 10.0, 1.0), (1, "a", 10.0, 2.0), (1, "b", 10.0, 3.0), (2, "a", 10.0, 4.0), (3, None, None, 5.0)],
+        "order_id long, category string, total_amount double, revenue double")
+    request = metrics.MetricRequest(["order total", "revenue", "average order total"], ["category"])
+    assert sorted(map(tuple, metrics.metric_query(view, request).collect()), key=repr) == [
+        ("a", 20.0, 7.0, 10.0), ("b", 10.0, 3.0, 10.0), (None, None, 5.0, None)]
+    assert tuple(metrics.metric_query(view, metrics.MetricRequest(["order total", "lines"])).first()) == (20.0, 5)
+    by_total = metrics.MetricRequest(["order total"], ["order total"])
+    assert sorted(map(tuple, metrics.metric_query(view, by_total).collect()), key=repr) == [(10.0, 20.0), (None, None)]
+
+
+def test_requests_are_answered_from_sales_and_stock(spark, sf001):
+    rows = answers.metric_query(spark, sf001).collect()
+    assert {r.request for r in rows} == set(answers.REQUESTS)
+    stock = sum(r.value for r in rows if r.measure == "stock level")
+    f = Feeds(spark, sf001)
+    assert stock == ops.inventory_enriched(f.stock_levels, f.stores, f.products).agg(F.sum("quantity_on_hand")).first()[0]
