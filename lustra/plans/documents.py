@@ -13,15 +13,19 @@ from lustra.functions.embedding import embed
 from lustra.functions.text import TOKEN_PATTERN, WHITE_SPACE
 from lustra.operators import documents as docs
 from lustra.operators import vectors as vx
+from lustra.operators.current import current_files
 from lustra.plans.sql_parts import CUR_FILES, strip_sql
 from lustra.session import fresh_folder, materialize, shared_root
 from lustra.sources.feeds import Feeds
+from lustra.streaming.common import KeyedLog
 
 SNAPSHOT_CUTOFF = "2024-10-01 00:00:00"
 # Version of the stored centroid and index layout; stored artifacts of another version are
 # never reused.
 FORMAT = "f1"
 SEARCH_K = 3
+# Version of the parsing rules; files parsed by others are parsed again.
+PARSED_FORMAT = "p1"
 
 
 def _html_sql(expr: str) -> str:
@@ -97,12 +101,35 @@ def _parsed(spark, folder):
     return docs.parse_current_files(Feeds(spark, folder).doc_files)
 
 
+def parsed_store(spark: SparkSession, folder: str) -> KeyedLog:
+    """The parsed files of ``folder``, by the digest of their bytes and their format."""
+    return KeyedLog(spark, f"{shared_root(spark)}/lustra/parsed/{PARSED_FORMAT}-{_folder_tag(folder)}", key=["digest", "format"], order=[])
+
+
+def parse_new_files(files: DataFrame, store: KeyedLog) -> DataFrame:
+    """The text elements of ``files``, of which only those are parsed whose bytes the store lacks.
+
+    A file that was renamed or copied is known by its bytes. Two runs at a time may parse the same
+    file; the store then has it twice and reads it once.
+    """
+    known = ["digest", "format"]
+    files = files.withColumns({"digest": F.coalesce(F.sha2("content", 256), F.lit("")), "format": docs.extension(F.col("path"))})
+    stored = store.read((files, known))
+    new = (files if stored is None else files.join(stored, known, "left_anti")).dropDuplicates(known)
+    # The format is all that parsing takes from a path.
+    named = new.select(F.concat_ws(".", "digest", "format").alias("path"), "content")
+    read = materialize(docs.read_files(named).select(
+        F.substring_index("path", ".", 1).alias("digest"), docs.extension(F.col("path")).alias("format"), "error_status", "elements"), "parsed")
+    if not read.isEmpty():
+        store.append(read, store.next_id())
+    stored = store.read((files, known))
+    return docs.by_element(files.select("path", *known).join(read if stored is None else stored, known))
+
+
 def document_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Every current policy file as ordered text elements; the parsed table is written once
-    so that re-chunking reads it instead of parsing again."""
-    out = fresh_folder(spark, "parsed")
-    _parsed(spark, folder).write.parquet(out)
-    return spark.read.parquet(out)
+    """Every current policy file as ordered text elements. What was parsed is kept, so that a later run,
+    or one that cuts passages, parses only new and changed files."""
+    return parse_new_files(current_files(Feeds(spark, folder).doc_files), parsed_store(spark, folder))
 
 
 def parse_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +146,7 @@ def document_chunk(spark: SparkSession, folder: str) -> DataFrame:
     against the version before it."""
     from lustra.plans.pipeline import write_chunk_version
 
-    chunks = chunks_of(Feeds(spark, folder).doc_files)
+    chunks = docs.chunk_documents(document_parse(spark, folder))
     table = write_chunk_version(spark, chunks, shared_root(spark) + "/lustra/chunks/" + _folder_tag(folder))
     return table
 

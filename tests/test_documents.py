@@ -11,6 +11,7 @@ from lustra.functions.money import round_half_away
 from lustra.operators import documents as docs
 from lustra.operators import vectors as vx
 from lustra.plans import documents as jobs
+from lustra.streaming import common
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -165,3 +166,20 @@ def test_custom_embedder_runs_on_executors(spark):
 
     got = {r.id: r.v for r in df.select("id", embed("t", embedder=lengths).alias("v")).collect()}
     assert got == {1: [3.0, 1.0], 2: None, 3: [0.0, 1.0]}
+
+
+def test_only_new_bytes_are_parsed(spark, tmp_path):
+    store = common.KeyedLog(spark, str(tmp_path / "parsed"), key=["digest", "format"], order=[])
+
+    def run(*files):
+        before = store.next_id()
+        frame = spark.createDataFrame(list(files), "path string, content binary")
+        got = sorted(map(tuple, jobs.parse_new_files(frame, store).collect()), key=repr)
+        assert got == sorted(map(tuple, docs.parse_documents(frame).collect()), key=repr)
+        fresh = [c.path for c in store._commits() if c.batch_id >= before]
+        return sum(spark.read.parquet(p).count() for p in fresh)
+
+    a, page, bad = ("a.txt", b"One\nTwo"), ("b.html", b"<p>One</p>"), ("c.txt", b"\xff")
+    assert run(a, page, bad, ("none.txt", None), ("no_extension", b"x"), ("d.x.TXT", b"One\nTwo")) == 5
+    assert run(a, page, bad) == 0
+    assert run(("renamed/a.txt", a[1]), ("b.txt", page[1]), bad, ("a.txt", b"Three")) == 2
