@@ -29,12 +29,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint folder when one was
-    set in code). Where neither is set, a ``_checkpoints`` folder below the session's warehouse
-    directory is used and registered as the checkpoint folder, so jobs never fall back to a
-    machine-local temporary folder.
+    set in code). Where neither is set, a local session uses a ``_checkpoints`` folder below its
+    warehouse directory; on a cluster that folder may be out of the executors' reach, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
