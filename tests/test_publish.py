@@ -87,3 +87,12 @@ def test_a_failed_replacement_leaves_the_earlier_table(spark, monkeypatch, step)
     assert spark.table("lustra_test.kept").count() == 3
     after = publish_table(spark, spark.range(5).withColumn("a`b.c", F.lit(1)), "lustra_test.kept", "third")
     assert after.count() == 5 and after.columns == ["id", "a`b.c"] and table_comments(spark, "lustra_test.kept")[0] == "third"
+
+
+def test_folders_are_listed_by_tasks(spark, tmp_path):
+    for name in ("a b/c.txt", "a b/deep/%20.txt", "top.txt", "top.TXT", "line.txt\n"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * len(name))
+    found = files.file_manifest(spark, f"file://{tmp_path}", "*.txt")
+    assert {(r.path, r.size_bytes, r.file_count) for r in found.collect()} == {("/a b/c.txt", 9, 3), ("/a b/deep/%20.txt", 16, 3), ("/top.txt", 7, 3)}
+    assert found.inputFiles()  # rows that tasks wrote, not a list that the driver made
