@@ -60,26 +60,12 @@ def file_manifest(spark: SparkSession, root: str, pattern: str = "*") -> DataFra
     return found.crossJoin(F.broadcast(found.agg(F.count(F.lit(1)).alias("file_count"))))
 
 
-def _hadoop_listing(spark: SparkSession, root: str) -> tuple[str, list[tuple[str, int]]]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    base = fs.makeQualified(path).toString().rstrip("/")
-    found = []
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        status = it.next()
-        found.append((status.getPath().toString(), int(status.getLen())))
-    return base, found
-
-
 def file_ingest(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """One row per file below ``root`` whose name matches ``pattern`` (case-sensitive, on the
     last path segment): ``path`` (below root), ``file_name`` and the exact ``content`` bytes."""
-    base, found = _hadoop_listing(spark, root)
-    empty = [(full[len(base):],) for full, size in found
-             if size == 0 and fnmatch.fnmatchcase(full.rsplit("/", 1)[-1], pattern)]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    base = folder.getFileSystem(conf).makeQualified(folder).toString().rstrip("/")
     read = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -87,6 +73,6 @@ def file_ingest(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
         .load(root)
         .select(F.expr(f"substring(path, {len(base) + 1})").alias("path"), "content")
     )
-    empties = spark.createDataFrame(empty, "path string").withColumn("content", F.lit(b"").cast("binary"))
+    empties = _matching(spark, root, pattern).where("size_bytes = 0").select("path", F.lit(b"").cast("binary").alias("content"))
     both = read.unionByName(empties)
     return both.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
