@@ -11,6 +11,7 @@ from lustra.functions.money import round_half_away
 from lustra.operators import documents as docs
 from lustra.operators import vectors as vx
 from lustra.plans import documents as jobs
+from lustra.plans import pipeline
 from lustra.streaming import common
 from tests.compare import assert_same, duck
 
@@ -183,3 +184,23 @@ def test_only_new_bytes_are_parsed(spark, tmp_path):
     assert run(a, page, bad, ("none.txt", None), ("no_extension", b"x"), ("d.x.TXT", b"One\nTwo")) == 5
     assert run(a, page, bad) == 0
     assert run(("renamed/a.txt", a[1]), ("b.txt", page[1]), bad, ("a.txt", b"Three")) == 2
+
+
+def test_a_search_trains_cells_on_a_part_and_finds_the_best_of_all_chunks(spark, tmp_path, monkeypatch):
+    trained, train = [], vx.train_centroids
+    monkeypatch.setattr(vx, "train_centroids", lambda vectors, *a, **kw: trained.append(vectors.count()) or train(vectors, *a, **kw))
+    monkeypatch.setattr(pipeline, "SEARCH_SAMPLE", 60)
+    texts = [f"shelf {i % 17} row {i} box {i * i % 101}" for i in range(400)]
+    chunks = spark.createDataFrame([(f"c{i:03}", i, t, t, "f.txt") for i, t in enumerate(texts)],
+                                   "chunk_id string, chunk_position int, chunk_to_retrieve string, chunk_to_embed string, source_file string")
+    questions = spark.createDataFrame([("row 7 box",), ("shelf 3 box 9",)], "query string")
+    hits = pipeline.search_questions(spark, questions, chunks, base=str(tmp_path)).collect()
+    score = round_half_away(vx.dot("a", "b"), 6)
+    pairs = questions.select("query", embed("query").alias("a")).crossJoin(chunks.select("chunk_id", embed("chunk_to_embed").alias("b")))
+    best = pairs.select("query", "chunk_id", score.alias("score")).orderBy("query", F.desc("score"), "chunk_id").collect()
+    assert {(r.query, r["rank"], r.chunk_id, r.score) for r in hits} == {
+        (q, n + 1, r.chunk_id, r.score) for q in ("row 7 box", "shelf 3 box 9") for n, r in enumerate([r for r in best if r.query == q][:3])}
+    assert 0 < trained[0] < 120
+    # An index for its own sake has cells trained on every chunk.
+    index, _ = pipeline.build_index(spark, chunks, str(tmp_path))
+    assert index.count() == 400 and trained[1:] == [400]
