@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from lustra.functions.money import line_revenue
 from lustra.functions.text import strip, tokens
-from lustra.operators.current import current_lines, current_purchases_clean, current_shoppers
+from lustra.operators.current import current_purchases_clean, current_shoppers
 from lustra.operators.retail import IN_STORE, stores_by_reorders
+from lustra.session import materialize
 
 # Subjects with the words that ask for them; the first match wins.
 SUBJECTS = [
@@ -71,7 +72,9 @@ def read_question(text: str | Column) -> Column:
 def sold_lines_with_orders(lines: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every current line with its exact revenue and, where its order is known, the order's columns."""
     orders = current_purchases_clean(purchases).select("order_id", "customer_id", "store_id", "order_date", "channel")
-    sold = current_lines(lines).select("order_id", "product_id", "quantity", line_revenue().alias("rev"))
+    # Lines go to their order once, and copies are found there: the join needs no other shuffle.
+    once_each = lines.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    sold = once_each.select("order_id", "product_id", "quantity", line_revenue().alias("rev"))
     return sold.join(orders, "order_id", "left").withColumn("year", F.year("order_date").cast("string"))
 
 
@@ -116,9 +119,10 @@ def figures(sold: DataFrame, purchases, products, shoppers, stores, stock, most:
         F.try_divide(100 * F.sum(F.when(F.col("is_organic"), F.col("rev"))).cast("double"), F.sum("rev").cast("double")).alias("share"))
     total = _every_filter(sold, [], ["rev"])
 
-    orders = sold.filter(F.col("order_date").isNotNull()).groupBy(
+    # Many figures need whole orders, so their lines are added up once.
+    orders = materialize(sold.filter(F.col("order_date").isNotNull()).groupBy(
         "order_id", "customer_id", "store_id", "order_date", "channel", "year"
-    ).agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("units")).withColumn("orders", F.lit(1))
+    ).agg(F.sum("rev").alias("rev"), F.sum("quantity").alias("units")), "sold-orders").withColumn("orders", F.lit(1))
     members = current_shoppers(shoppers).select("customer_id", "first_name", "last_name", "loyalty_tier", "state")
     by_customer = _every_filter(orders, ["customer_id"], ["rev"]).join(members, "customer_id")
     tiers = by_customer.groupBy("loyalty_tier", "channel", "year").agg(

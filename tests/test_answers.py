@@ -1,13 +1,15 @@
 """Learned routing, ad-hoc metrics and the question-answering batch."""
 
+import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from lustra.operators import metrics, routing
+from lustra.operators import questions as qs
 from lustra.operators import retail as ops
 from lustra.plans import answers
-from lustra.sources.feeds import Feeds
+from lustra.sources.feeds import SCHEMAS, Feeds
 
 
 def test_router_agreement_and_consistency(spark, sf001):
@@ -155,3 +157,13 @@ def test_requests_are_answered_from_sales_and_stock(spark, sf001):
     stock = sum(r.value for r in rows if r.measure == "stock level")
     f = Feeds(spark, sf001)
     assert stock == ops.inventory_enriched(f.stock_levels, f.stores, f.products).agg(F.sum("quantity_on_hand")).first()[0]
+
+
+def test_sold_lines_are_shuffled_once_and_copies_count_once(spark):
+    at = datetime.datetime(2024, 5, 1)
+    lines = spark.createDataFrame([(1, 7, 3, 2, 5.0, 0.0, at)] * 3 + [(2, 7, 4, 1, 1.0, 0.5, at), (3, 8, 4, 1, 1.0, 0.0, at)], SCHEMAS["purchase_lines"])
+    orders = spark.createDataFrame([(7, 1, " Online", None, at.date(), "card", 11.0, 0.0, at)], SCHEMAS["purchases"])
+    sold = qs.sold_lines_with_orders(lines, orders)
+    assert sorted((r.order_id, r.quantity, float(r.rev), r.channel) for r in sold.collect()) == [
+        (7, 1, 0.5, "online"), (7, 2, 10.0, "online"), (8, 1, 1.0, None)]
+    assert "hashpartitioning(order_item_id" not in sold._jdf.queryExecution().toString()
