@@ -24,6 +24,8 @@ LABELS = [
     "channel", "payment_method",
 ]
 TOP = 5
+#: Values that one task counts, about: it keeps every different one of them in memory.
+VALUES_PER_TASK = 2_000_000
 
 
 def column_descriptions(table: str) -> dict[str, str]:
@@ -35,10 +37,16 @@ def column_descriptions(table: str) -> dict[str, str]:
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Per column of one table: rows, NULLs, different values and, for labels, the most frequent values.
 
-    Cells are counted by column and value before anything is shuffled, so one pass serves all columns.
+    Values are counted by column within parts of the table, then the counts of all parts are added up,
+    so one pass serves all columns. Larger tables have more parts, not larger ones.
     """
-    cells = df.select([F.col(c).cast("string").alias(c) for c in df.columns]).unpivot([], df.columns, "column_name", "value")
-    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    parts = df.count() * len(df.columns) // VALUES_PER_TASK + 1
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    # Runs of 16,384 rows stay together: neighbours have values in common.
+    run = F.shiftright(F.monotonically_increasing_id(), 14)
+    dealt = df.withColumn("_part", F.pmod(run, F.lit(parts)).cast("int")).repartitionById(parts, "_part")
+    counted = dealt.select("_part", F.inline(values)).groupBy("_part", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counted.repartition(parts, "column_name", "value").groupBy("column_name", "value").agg(F.sum("n").alias("n"))
     fill = counts.groupBy("column_name").agg(
         F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
         F.count("value").alias("distinct_count"))

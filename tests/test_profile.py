@@ -5,8 +5,10 @@ import os
 import pytest
 
 from lustra.operators import quality
+from lustra.plans import dictionary
 from lustra.plans import profile as jobs
 from lustra.sources import catalog
+from lustra.sources.feeds import SCHEMAS
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -63,3 +65,15 @@ def test_publish_replaces_and_keeps_comments(spark, sf001, tmp_path):
     desc, cols = catalog.table_comments(spark, "shop_test.catalog")
     assert desc == "the catalog" and cols == comments
     assert sorted(back.collect()) == sorted(products.collect())
+
+
+def test_more_rows_are_counted_in_more_parts(spark, monkeypatch):
+    rows = [(i, f"brand {i % 7}" if i % 5 else None, "cream", "skin", "face", i % 3 / 2, None, 4.0) for i in range(50)] * 2
+    products = spark.createDataFrame(rows, SCHEMAS["products"])
+    whole = dictionary.column_profile(products, "products").orderBy("column_name").collect()
+    monkeypatch.setattr(dictionary, "VALUES_PER_TASK", 80)
+    parted = dictionary.column_profile(products, "products")
+    assert parted.orderBy("column_name").collect() == whole
+    assert ", 11)" in parted._jdf.queryExecution().toString()
+    brand = next(r for r in whole if r.column_name == "brand")
+    assert (brand.row_count, brand.null_count, brand.distinct_count) == (100, 20, 7) and len(brand.top_values) == 5
